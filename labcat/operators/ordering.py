@@ -81,3 +81,35 @@ def sort_key_columns(sort_by: str) -> list:
     if sort_by == "application":
         return [F.col("application_id"), F.col("id")]
     return [F.col(sort_by), F.col("id")]
+
+
+def preceding_sum(
+    df: DataFrame,
+    order_by: Sequence,
+    value: str,
+    name: str,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over all rows before this one in
+    ``order_by`` order (a total order).  Same range-partition scheme as
+    ``dense_positions``: running sums inside each range plus the totals of
+    earlier ranges, so no step holds all rows."""
+    spark = df.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cols = [as_col(c) for c in order_by]
+    ranged = df.repartitionByRange(n, *cols).withColumn("_range", F.spark_partition_id())
+    in_range = Window.partitionBy("_range").orderBy(*cols).rowsBetween(Window.unboundedPreceding, -1)
+    summed = ranged.withColumn("_before", F.coalesce(F.sum(value).over(in_range), F.lit(0)))
+    totals = ranged.groupBy("_range").agg(F.sum(value).alias("_total"))
+    offsets = totals.withColumn(
+        "_offset",
+        F.coalesce(
+            F.sum("_total").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ),
+    ).select("_range", "_offset")
+    return (
+        summed.join(F.broadcast(offsets), "_range")
+        .withColumn(name, (F.col("_offset") + F.col("_before")).cast("bigint"))
+        .drop("_range", "_before", "_offset")
+    )
