@@ -39,16 +39,14 @@ def norm(v):
     if isinstance(v, dict):
         return ("map",) + tuple(sorted((norm(k), norm(x)) for k, x in v.items()))
     if hasattr(v, "asDict"):
-        return tuple(norm(x) for x in v)
+        return ("map",) + tuple(sorted((k, norm(x)) for k, x in v.asDict(recursive=False).items()))
     if isinstance(v, (list, tuple)):
-        if v and all(isinstance(x, tuple) and len(x) == 2 for x in v) and isinstance(v, list) and False:
-            return v
         return tuple(norm(x) for x in v)
     return v
 
 
 def spark_rows(df):
-    return df.columns, [tuple(norm(x) for x in r) for r in df.collect()]
+    return df.columns, [tuple(norm(x) for x in tuple(r)) for r in df.collect()]
 
 
 def assert_same(df, base_dir: str, sql: str):
