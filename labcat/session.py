@@ -10,7 +10,8 @@ from pyspark.sql import SparkSession
 
 # Settings every labcat job relies on: UTC for all timestamp text, adaptive
 # execution for runtime partition coalescing, skew splitting and broadcast
-# conversion, and Arrow for the few pandas-backed operators.
+# conversion, Arrow for the few pandas-backed operators, and RocksDB for
+# streaming state so large state spills to local disk instead of the heap.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -18,6 +19,9 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.parquet.filterPushdown": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 
