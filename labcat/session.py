@@ -33,12 +33,19 @@ def build_session(
 ) -> SparkSession:
     """Create (or reuse) a session with the settings labcat expects.
 
-    On a cluster leave ``master`` unset so the launcher decides.  Local runs
-    also keep the web UI off.
+    On a cluster leave ``master`` unset so the launcher decides (ship the
+    package with ``--py-files``).  Local runs keep the web UI off and put this
+    package on the Python workers' path, for the pandas-backed operators.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
-        builder = builder.master(master).config("spark.ui.enabled", "false")
+        package_root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+        worker_path = os.pathsep.join(p for p in (package_root, os.environ.get("PYTHONPATH", "")) if p)
+        builder = (
+            builder.master(master)
+            .config("spark.ui.enabled", "false")
+            .config("spark.executorEnv.PYTHONPATH", worker_path)
+        )
     for key, value in SESSION_DEFAULTS.items():
         builder = builder.config(key, value)
     if shuffle_partitions:
