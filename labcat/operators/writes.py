@@ -298,3 +298,25 @@ def diff_workunits(pairs: DataFrame, workunits: DataFrame, params: DataFrame, re
         "right_value",
         (~F.col("left_value").eqNullSafe(F.col("right_value"))).alias("differs"),
     )
+
+
+# Success message of a delete: "<Entity> <id> removed successfully."
+DELETED_MESSAGE = r"(?U)^\w+ (\d+) removed successfully\."
+
+
+def split_write_reports(
+    reports: DataFrame, message_col: str = "deletionreport", error_col: str = "errorreport"
+) -> DataFrame:
+    """Classify write reports: a non-empty ``error_col`` is an ``error``;
+    otherwise a message saying an entity was removed is a ``success`` with
+    its ``deleted_id``, and any other message is an ``error``.  Adds
+    ``outcome``, ``deleted_id`` and ``error`` (the error text)."""
+    has_error = F.coalesce(F.col(error_col) != "", F.lit(False))
+    id_text = F.regexp_extract(F.coalesce(F.col(message_col), F.lit("")), DELETED_MESSAGE, 1)
+    deleted = F.when(~has_error & (id_text != ""), id_text.try_cast("bigint"))
+    return reports.select(
+        "*",
+        F.when(deleted.isNotNull(), F.lit("success")).otherwise(F.lit("error")).alias("outcome"),
+        deleted.alias("deleted_id"),
+        F.when(has_error, F.col(error_col)).when(deleted.isNull(), F.col(message_col)).alias("error"),
+    )
