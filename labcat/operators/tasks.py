@@ -67,14 +67,21 @@ def workunits_without_tasks(workunits: DataFrame, tasks: DataFrame) -> DataFrame
     )
 
 
-def write_tasks(tasks: DataFrame, out_dir: str) -> None:
+def write_tasks(tasks: DataFrame, out_dir: str, rows_per_file: int = 1_000_000) -> None:
     """One folder per workunit and task under ``out_dir``.
 
-    The rebalance hint lets adaptive execution split a very large task into
-    several files while still grouping each task's rows, so a task holding a
-    large share of all rows does not fall on one writer.
+    Rows are hash-partitioned by ``(workunit_id, task)`` so each task folder
+    normally gets one file and the folders are written by many writers in
+    parallel.  A task with more than ``rows_per_file`` rows is spread over
+    several writers (and files) by a salt, so a task holding a large share
+    of all rows never falls on one writer.
     """
-    tasks.hint("rebalance", "workunit_id", "task").write.mode("errorifexists").partitionBy(
+    spark = tasks.sparkSession
+    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    sizes = tasks.groupBy("workunit_id", "task").agg(F.ceil(F.count("*") / F.lit(rows_per_file)).alias("_spread"))
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in tasks.columns]), F.col("_spread"))
+    salted = tasks.join(sizes, ["workunit_id", "task"]).withColumn("_salt", salt)
+    salted.repartition(n, "workunit_id", "task", "_salt").drop("_spread", "_salt").write.mode("errorifexists").partitionBy(
         "workunit_id", "task"
     ).parquet(out_dir)
 
