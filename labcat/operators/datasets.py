@@ -265,7 +265,7 @@ def write_csv_files(lines: DataFrame, out_dir: str) -> None:
         lines.repartition("dataset_id")
         .sortWithinPartitions("dataset_id", "line_no")
         .select("dataset_id", "line")
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .partitionBy("dataset_id")
         .option("lineSep", "\n")
         .text(out_dir)

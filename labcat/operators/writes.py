@@ -53,7 +53,7 @@ def upsert_by_key(spark: SparkSession, updates: DataFrame, keys: Sequence[str],
         current = existing.where(F.col("version") == version).drop("version")
         kept = current.join(updates.select(*keys), list(keys), "left_anti")
         nxt = updates.unionByName(kept, allowMissingColumns=True)
-    nxt.write.mode("overwrite").parquet(f"{path}/version={version + 1}")
+    nxt.write.mode("errorifexists").parquet(f"{path}/version={version + 1}")
     return version + 1
 
 
@@ -234,7 +234,7 @@ def apply_checksum_registrations(resources: DataFrame, actions: DataFrame, out_d
             for c in resources.columns
         ]
     )
-    updated.unionByName(new_rows).write.mode("overwrite").parquet(out_dir)
+    updated.unionByName(new_rows).write.mode("errorifexists").parquet(out_dir)
 
 
 # Scalar workunit fields compared by ``diff_workunits``.

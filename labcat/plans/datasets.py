@@ -276,4 +276,4 @@ def write_replaced_datasets(decisions: DataFrame, proposed: DataFrame, out_dir:
     """Write the cells of datasets whose action is ``replace``; skipped and
     rejected datasets are left as they are."""
     replaced = proposed.join(decisions.where(F.col("action") == "replace").select("dataset_id"), "dataset_id", "left_semi")
-    replaced.write.mode("overwrite").partitionBy("dataset_id").parquet(out_dir)
+    replaced.write.mode("errorifexists").partitionBy("dataset_id").parquet(out_dir)

@@ -11,6 +11,7 @@ from labcat.functions.links import canonicalize_links
 from labcat.functions.text import strip_ws
 from labcat.operators import nested
 from labcat.session import scratch_path
+from labcat.sources import tables
 
 # --------------------------------------------------------------------------
 # Projections and cleaning.
@@ -83,7 +84,7 @@ def export_workunit_records(spark: SparkSession, base_dir: str, out_dir: str | N
     wu = Catalog(spark, base_dir).workunits
     records = wu.select("id", F.to_json(F.struct(*EXPORT_FIELDS), {"ignoreNullFields": "true"}).alias("json"))
     out_dir = out_dir or scratch_path(spark, "workunit-records")
-    records.select("json").write.mode("overwrite").text(out_dir)
+    records.select("json").write.mode("errorifexists").text(out_dir)
     return records
 
 
@@ -198,3 +199,54 @@ def lookup_links(
         .otherwise(F.lit("ok"))
     )
     return joined.select("id", "entity_type", "entity_id", found.alias("found"), "target_name", status.alias("status"))
+
+
+# --------------------------------------------------------------------------
+# Record exports read back.
+
+ROUND_TRIP_FIELDS = ("name", "status", "createdby", "container_id", "application_id", "inputresource", "description")
+
+
+def records_xml_round_trip(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Workunit records written as XML and read back with their schema:
+    per workunit, whether each exported field came back equal.  XML has no
+    empty list (no elements), so an empty and a missing list compare equal."""
+    wu = Catalog(spark, base_dir).workunits.select("id", *ROUND_TRIP_FIELDS)
+    out_dir = out_dir or scratch_path(spark, "workunit-xml")
+    tables.write_records(wu, out_dir, "xml", row_tag="workunit", root_tag="workunits")
+    back = tables.read_records(spark, out_dir, "xml", row_tag="workunit", schema=wu.schema)
+    joined = wu.alias("a").join(back.alias("b"), "id", "left")
+    def side(alias: str, name: str):
+        col = F.col(f"{alias}.{name}")
+        dtype = wu.schema[name].dataType
+        return F.coalesce(col, F.array().cast(dtype)) if dtype.typeName() == "array" else col
+
+    same = [side("a", c).eqNullSafe(side("b", c)).alias(f"same_{c}") for c in ROUND_TRIP_FIELDS]
+    return joined.select("id", F.col("b.id").isNotNull().alias("read_back"), *same)
+
+
+RECORDS_XML_ROUND_TRIP_SQL = (
+    "SELECT id, true AS read_back, "
+    + ", ".join(f"true AS same_{c}" for c in ROUND_TRIP_FIELDS)
+    + " FROM workunits"
+)
+
+
+SCANNED_FIELDS = (
+    "id", "name", "status", "created", "createdby", "container_id", "application_id", "inputdataset_id", "inputresource",
+)
+
+
+def scan_exported_records(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Workunits exported as JSON lines (nulls omitted) and scanned back with
+    a schema inferred from every record; fields no record has come back as
+    null columns."""
+    out_dir = out_dir or scratch_path(spark, "workunit-json")
+    tables.write_records(Catalog(spark, base_dir).workunits.select(*EXPORT_FIELDS), out_dir, "json")
+    scanned = tables.read_records(spark, out_dir, "json")
+    return nested.select_fields(scanned, SCANNED_FIELDS).select(
+        *[F.col(c).cast("bigint").alias(c) if c.endswith("id") else F.col(c) for c in SCANNED_FIELDS]
+    )
+
+
+SCAN_EXPORTED_RECORDS_SQL = "SELECT " + ", ".join(SCANNED_FIELDS) + " FROM workunits"

@@ -221,7 +221,7 @@ def follow_references(spark: SparkSession, base_dir: str, out_dir: str | None =
         cat.resources, cat.workunits, cat.dimension("applications"), cat.dimension("storages"), cat.samples
     )
     out_dir = out_dir or scratch_path(spark, "followed-resources")
-    tagged.write.mode("overwrite").parquet(out_dir)
+    tagged.write.mode("errorifexists").parquet(out_dir)
     written = spark.read.parquet(out_dir)
     return written.where(F.col("failed_hop").isNull()).drop("failed_hop")
 

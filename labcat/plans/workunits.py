@@ -201,13 +201,14 @@ def load_workunits(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     """Validate exported workunit records and write a typed table plus a
     quarantine of rejected rows (``out_dir``/typed, ``out_dir``/quarantine).
 
-    Both outputs are overwritten, so a rerun gives the same result.  Returns
-    the typed table as written.
+    ``out_dir`` must not exist yet (default: a fresh folder under the
+    checkpoint folder); nothing existing is replaced.  Returns the typed
+    table as written.
     """
     typed, quarantine = wu_ops.validate_workunits(Catalog(spark, base_dir).workunits)
     out_dir = out_dir or scratch_path(spark, "workunits-loaded")
-    typed.write.mode("overwrite").parquet(f"{out_dir}/typed")
-    quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    typed.write.mode("errorifexists").parquet(f"{out_dir}/typed")
+    quarantine.write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
     return spark.read.parquet(f"{out_dir}/typed")
 
 

@@ -138,3 +138,40 @@ def test_search_results_read_whole_files(spark):
     got = {r["relativepath"]: r for r in search_results.parse_search_results(search_results.read_search_results(spark, root)).collect()}
     assert set(got) == {"a/F1.dat", "F2.dat"}
     assert got["a/F1.dat"]["inputs"] == ["p5/Proteomics/r.raw"] and got["a/F1.dat"]["size"] == 6 + 26 * 50000
+
+
+def test_table_round_trip_keeps_text(spark):
+    from labcat.sources import tables
+
+    rows = [(1, "", "plain"), (2, None, " padded "), (3, 'say "hi"', "a,b\tc"), (4, "two\nlines", "x")]
+    df = spark.createDataFrame(rows, "n int, a string, b string")
+    for fmt in ("csv", "tsv"):
+        out = os.path.join(tempfile.mkdtemp(prefix="labcat-table-"), f"t.{fmt}")
+        tables.write_table(df, out)
+        back = tables.read_table(spark, out)
+        assert dict(back.dtypes)["n"] == "int"
+        assert sorted(map(tuple, back.collect())) == sorted(rows, key=lambda r: r[0])
+    pq_out = os.path.join(tempfile.mkdtemp(prefix="labcat-table-"), "t.parquet")
+    tables.write_table(df, pq_out)
+    assert sorted(map(tuple, tables.read_table(spark, pq_out).collect())) == rows
+
+
+def test_record_exports_read_back(spark):
+    from labcat.sources import tables
+
+    recs = spark.createDataFrame(
+        [(1, ("a", 2), [("resource", 5)], None), (2, ("b", None), [], "x")],
+        "id bigint, app struct<name:string,n:int>, inputs array<struct<classname:string,id:bigint>>, note string",
+    )
+    base = tempfile.mkdtemp(prefix="labcat-records-")
+    tables.write_records(recs, f"{base}/r.json")
+    back = tables.read_records(spark, f"{base}/r.json")
+    assert set(back.columns) == {"id", "app", "inputs", "note"}
+    assert {r["id"]: r["note"] for r in back.collect()} == {1: None, 2: "x"}
+    tables.write_records(recs, f"{base}/r.tsv")
+    flat = tables.read_table(spark, f"{base}/r.tsv")
+    assert flat.columns == ["id", "inputs", "note", "app_name", "app_n"]
+    assert {r["id"]: r["inputs"] for r in flat.collect()} == {1: '[{"classname":"resource","id":5}]', 2: "[]"}
+    tables.write_records(recs, f"{base}/r.xml", row_tag="workunit")
+    xml = tables.read_records(spark, f"{base}/r.xml", row_tag="workunit", schema=recs.schema)
+    assert {r["id"]: r["app"]["name"] for r in xml.collect()} == {1: "a", 2: "b"}
