@@ -67,21 +67,23 @@ def workunits_without_tasks(workunits: DataFrame, tasks: DataFrame) -> DataFrame
     )
 
 
-def write_tasks(tasks: DataFrame, out_dir: str, rows_per_file: int = 1_000_000) -> None:
-    """One folder per workunit and task under ``out_dir``.
-
-    Rows are hash-partitioned by ``(workunit_id, task)`` so each task folder
-    normally gets one file and the folders are written by many writers in
-    parallel.  A task with more than ``rows_per_file`` rows is spread over
-    several writers (and files) by a salt, so a task holding a large share
-    of all rows never falls on one writer.
-    """
-    spark = tasks.sparkSession
+def spread_by_task(rows: DataFrame, keys: tuple[str, ...] = ("workunit_id", "task"), rows_per_part: int = 1_000_000) -> DataFrame:
+    """Hash-partition ``rows`` by task so each task's rows sit together, over
+    all executors; a task with more than ``rows_per_part`` rows is split over
+    several partitions by a salt, so no task lands whole on one executor."""
+    spark = rows.sparkSession
     n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    sizes = tasks.groupBy("workunit_id", "task").agg(F.ceil(F.count("*") / F.lit(rows_per_file)).alias("_spread"))
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in tasks.columns]), F.col("_spread"))
-    salted = tasks.join(sizes, ["workunit_id", "task"]).withColumn("_salt", salt)
-    salted.repartition(n, "workunit_id", "task", "_salt").drop("_spread", "_salt").write.mode("errorifexists").partitionBy(
+    sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / F.lit(rows_per_part)).alias("_spread"))
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.col("_spread"))
+    salted = rows.join(sizes, list(keys)).withColumn("_salt", salt)
+    return salted.repartition(n, *keys, "_salt").drop("_spread", "_salt")
+
+
+def write_tasks(tasks: DataFrame, out_dir: str, rows_per_file: int = 1_000_000) -> None:
+    """One folder per workunit and task under ``out_dir``: normally one file
+    per task folder, folders written by many writers in parallel, and a task
+    above ``rows_per_file`` rows spread over several writers."""
+    spread_by_task(tasks, rows_per_part=rows_per_file).write.mode("errorifexists").partitionBy(
         "workunit_id", "task"
     ).parquet(out_dir)
 
@@ -178,30 +180,36 @@ def run_per_task(
     fn: TaskFunction,
     schema: T.StructType | str,
     keys: tuple[str, ...] = ("workunit_id", "task"),
+    rows_per_chunk: int = 100_000,
 ) -> DataFrame:
     """Apply ``fn`` to the rows of each task and collect its output rows.
 
     ``fn`` receives a pandas frame of rows of one task (all with the same
     ``keys``) and returns rows of ``schema``; it is called on bounded chunks
     (Arrow batches) of a task, so it must treat rows independently, as a
-    per-file converter does.  No shuffle is needed: each partition's rows
-    are grouped by task inside its batches, so one large task simply runs
-    on every executor that holds part of it.  A failed call fails the Spark
-    task, which Spark retries.
+    per-file converter does.  Rows are first spread by task
+    (``spread_by_task``), so calls are few and run on every executor, and a
+    large task is split over several.  A failed call fails the Spark task,
+    which Spark retries.
     """
     out_schema = tasks.sparkSession.createDataFrame([], schema).schema
     key_list = list(keys)
 
     def per_batch(batches):
+        names = [f.name for f in out_schema.fields]
         for batch in batches:
             if batch.empty:
                 continue
+            outs = []
             for _, group in batch.groupby(key_list, sort=False, dropna=False):
                 out = fn(group.reset_index(drop=True))
                 if out is not None and len(out):
-                    yield out[[f.name for f in out_schema.fields]]
+                    outs.append(out[names])
+            if outs:
+                # One Arrow batch per input batch, not one per task.
+                yield pd.concat(outs, ignore_index=True)
 
-    return tasks.mapInPandas(per_batch, out_schema)
+    return spread_by_task(tasks, keys, rows_per_chunk).mapInPandas(per_batch, out_schema)
 
 
 def task_status(outputs: DataFrame, tasks: DataFrame, ok_col: str = "ok") -> DataFrame:

@@ -131,14 +131,22 @@ CONVERTED_SCHEMA = "workunit_id bigint, task string, source_resource_id bigint,
 def converted_outputs(rows: pd.DataFrame) -> pd.DataFrame:
     """A per-file converter's outputs: each ``.raw`` input yields an
     ``.mzML`` file beside it; an input without a usable name fails."""
-    out = []
-    for row in rows.itertuples(index=False):
-        stem = row.filename[: -len(RAW_SUFFIX)] if row.filename.endswith(RAW_SUFFIX) else ""
-        ok = bool(stem.strip())
-        name = f"{stem}.mzML" if ok else None
-        folder = posixpath.dirname(row.relativepath.lstrip("/"))
-        out.append((row.workunit_id, row.task, row.resource_id, name, posixpath.join(folder, name) if ok else None, ok))
-    return pd.DataFrame(out, columns=["workunit_id", "task", "source_resource_id", "name", "relativepath", "ok"])
+    names = rows["filename"].astype(str)
+    stem = names.str.slice(0, -len(RAW_SUFFIX)).where(names.str.endswith(RAW_SUFFIX), "")
+    ok = stem.str.strip() != ""
+    name = (stem + ".mzML").where(ok, None)
+    folder = rows["relativepath"].astype(str).str.lstrip("/").map(posixpath.dirname)
+    path = pd.Series([posixpath.join(f, n) if n is not None else None for f, n in zip(folder, name)], index=rows.index)
+    return pd.DataFrame(
+        {
+            "workunit_id": rows["workunit_id"],
+            "task": rows["task"],
+            "source_resource_id": rows["resource_id"],
+            "name": name,
+            "relativepath": path,
+            "ok": ok,
+        }
+    )
 
 
 def process_tasks(spark: SparkSession, base_dir: str, fn=converted_outputs, schema: str = CONVERTED_SCHEMA) -> DataFrame:
