@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labcat.catalog import Catalog
@@ -547,7 +547,11 @@ def resolve_input_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
         F.lit(True).alias("_found"),
     )
     rows = inputs.join(located, "resource_id", "left")
-    same_target = F.count(F.lit(1)).over(Window.partitionBy("workunit_id", "target"))
+    # Repeats per (workunit, target) as a map-side-combined count joined
+    # back, so a workunit with a very long input list is not one task.
+    repeats = rows.where(F.col("target").isNotNull()).groupBy("workunit_id", "target").agg(F.count("*").alias("_n"))
+    rows = rows.join(repeats, ["workunit_id", "target"], "left")
+    same_target = F.coalesce(F.col("_n"), F.lit(0))
     conflict = (
         F.col("_found").isNull()
         | ((same_target > 1) & F.col("target").isNotNull())
