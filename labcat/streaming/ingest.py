@@ -39,9 +39,13 @@ from labcat.streaming.source import run_until_caught_up, stream_table
 EVENT_FIELDS = ("event_id", "folder", "name", "size", "mtime", "checksum", "observed_at", "container_id")
 PENDING_SCHEMA = (
     "event_id bigint, folder string, name string, size bigint, mtime timestamp, checksum string, "
-    "observed_at timestamp, container_id bigint"
+    "observed_at timestamp, container_id bigint, bucket int"
 )
-FOLDER_SCHEMA = "folder string, container_id bigint, first_marker_at timestamp, first_file_at timestamp"
+FOLDER_SCHEMA = "folder string, container_id bigint, first_marker_at timestamp, first_file_at timestamp, bucket int"
+# Folder ledgers (deltas, held files) are partitioned by a hash bucket of the
+# folder, so a batch reads only the buckets of the folders it touches.
+FOLDER_BUCKETS = 64
+BY_BUCKET = {"folders": ["bucket"], "pending": ["bucket"]}
 WORKUNIT_SCHEMA = "workunit_id bigint, folder string, container_id bigint, ready_at timestamp"
 INGESTED_SCHEMA = (
     "workunit_id bigint, folder string, name string, checksum string, size bigint, mtime timestamp, "
@@ -51,6 +55,15 @@ INGESTED_COLUMNS = tuple(field.split(" ")[0] for field in INGESTED_SCHEMA.split(
 RESULT_COLUMNS = ("folder", "name", "checksum", "size", "mtime", "container_id")
 
 
+def folder_bucket(folder="folder"):
+    return F.pmod(F.xxhash64(F.col(folder)), F.lit(FOLDER_BUCKETS)).cast("int")
+
+
+def _buckets_of(folders: DataFrame) -> list[int]:
+    """The distinct buckets of ``folders``: at most ``FOLDER_BUCKETS`` values."""
+    return [r[0] for r in folders.select(folder_bucket().alias("b")).distinct().collect()]
+
+
 def _ready_time(first_marker_at, first_file_at):
     both = first_marker_at.isNotNull() & first_file_at.isNotNull()
     return F.when(both, F.greatest(first_marker_at, first_file_at))
@@ -85,9 +98,10 @@ class InstrumentRunIngest:
         deltas = events.groupBy("folder", "container_id").agg(
             F.min(F.when(is_marker, F.col("observed_at"))).alias("first_marker_at"),
             F.min(F.when(~is_marker, F.col("observed_at"))).alias("first_file_at"),
-        )
+        ).withColumn("bucket", folder_bucket())
         prior = (
             self.ledger.read("folders", FOLDER_SCHEMA, before=batch_id)
+            .where(F.col("bucket").isin(_buckets_of(events)))
             .join(deltas.select("folder"), "folder", "left_semi")
             .groupBy("folder")
             .agg(F.min("first_marker_at").alias("_pm"), F.min("first_file_at").alias("_pf"))
@@ -113,7 +127,11 @@ class InstrumentRunIngest:
 
     def _first_pass(self, events: DataFrame, newly_ready: DataFrame, workunits: DataFrame, batch_id: int) -> DataFrame:
         folders = newly_ready.select("folder", "ready_at")
-        held = self.ledger.read("pending", PENDING_SCHEMA, before=batch_id).drop("batch_id")
+        held = (
+            self.ledger.read("pending", PENDING_SCHEMA, before=batch_id)
+            .where(F.col("bucket").isin(_buckets_of(folders)))
+            .drop("batch_id", "bucket")
+        )
         candidates = (
             held.join(folders.select("folder"), "folder", "left_semi")
             .unionByName(events.join(folders.select("folder"), "folder", "left_semi"))
@@ -191,10 +209,14 @@ class InstrumentRunIngest:
         )
         first = self._first_pass(events, newly_ready, workunits, batch_id).persist(StorageLevel.MEMORY_AND_DISK)
         later = self._later_pass(events, ready, first, all_workunits, batch_id)
-        pending = events.join(states.where(F.col("ready_at").isNull()).select("folder"), "folder", "left_semi")
+        pending = events.join(states.where(F.col("ready_at").isNull()).select("folder"), "folder", "left_semi").withColumn(
+            "bucket", folder_bucket()
+        )
         ingested = first.unionByName(later).select(*INGESTED_COLUMNS)
         self.ledger.write_batch(
-            batch_id, {"folders": deltas, "pending": pending, "workunits": workunits, "ingested": ingested}
+            batch_id,
+            {"folders": deltas, "pending": pending, "workunits": workunits, "ingested": ingested},
+            partition_by=BY_BUCKET,
         )
         for df in (first, workunits, states, events):
             df.unpersist()
@@ -216,7 +238,7 @@ class InstrumentRunIngest:
 
     def pending(self) -> DataFrame:
         """Files held for folders that are not ready yet."""
-        held = self.ledger.read("pending", PENDING_SCHEMA).drop("batch_id").dropDuplicates(["event_id"])
+        held = self.ledger.read("pending", PENDING_SCHEMA).drop("batch_id", "bucket").dropDuplicates(["event_id"])
         return held.join(self.workunits().select("folder"), "folder", "left_anti")
 
 

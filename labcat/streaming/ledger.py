@@ -20,7 +20,7 @@ listing time.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -56,8 +56,12 @@ class BatchLedger:
         done = self._read(COMMITS)
         return done is not None and done.where(F.col("batch_id") == batch_id).limit(1).count() > 0
 
-    def write_batch(self, batch_id: int, tables: Mapping[str, DataFrame]) -> bool:
-        """Write every table of ``batch_id`` and commit them together.
+    def write_batch(
+        self, batch_id: int, tables: Mapping[str, DataFrame], partition_by: Mapping[str, Sequence[str]] | None = None
+    ) -> bool:
+        """Write every table of ``batch_id`` and commit them together;
+        ``partition_by`` names partition columns per table, so later reads
+        can prune by them.
 
         Returns ``False`` (and writes nothing) when the batch is already
         committed, as on a replay.
@@ -66,7 +70,10 @@ class BatchLedger:
             return False
         attempt = f"a{uuid.uuid4().hex[:16]}"
         for name, df in tables.items():
-            df.write.mode("errorifexists").parquet(f"{self.root}/{name}/batch_id={batch_id}/attempt={attempt}")
+            writer = df.write.mode("errorifexists")
+            if partition_by and partition_by.get(name):
+                writer = writer.partitionBy(*partition_by[name])
+            writer.parquet(f"{self.root}/{name}/batch_id={batch_id}/attempt={attempt}")
         commit = self.spark.createDataFrame([(True,)], "done boolean")
         commit.write.mode("errorifexists").parquet(f"{self.root}/{COMMITS}/batch_id={batch_id}/attempt={attempt}")
         return True
