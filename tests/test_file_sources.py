@@ -175,3 +175,22 @@ def test_record_exports_read_back(spark):
     tables.write_records(recs, f"{base}/r.xml", row_tag="workunit")
     xml = tables.read_records(spark, f"{base}/r.xml", row_tag="workunit", schema=recs.schema)
     assert {r["id"]: r["app"]["name"] for r in xml.collect()} == {1: "a", 2: "b"}
+
+
+def test_bare_manifest_paths_completed_from_listing(spark):
+    from labcat.operators.files import complete_from_listing, parse_manifest_lines
+
+    root = _tree({"p1/a.raw": b"abc", "p1/b.raw": b"defg"})
+    lines = spark.createDataFrame(
+        [("0cc175b9c0f1b6a831c399e269772661;1700000000;1;p1/x.raw",), ("p1/a.raw",), ("p1/gone.raw",), ("bad;line",)], "line string"
+    )
+    got = {
+        r["line"]: (r["status"], r["size"], r["checksum"])
+        for r in complete_from_listing(parse_manifest_lines(lines), files.file_manifest(spark, [root])).collect()
+    }
+    assert got == {
+        "0cc175b9c0f1b6a831c399e269772661;1700000000;1;p1/x.raw": ("ok", 1, "0cc175b9c0f1b6a831c399e269772661"),
+        "p1/a.raw": ("ok", 3, hashlib.md5(b"abc").hexdigest()),
+        "p1/gone.raw": ("missing", None, None),
+        "bad;line": ("rejected", None, None),
+    }
