@@ -1,8 +1,11 @@
 """Members of zip archives held as binary rows.
 
-Each archive is one row ``(archive_id, content)``; its members are listed
-on the executors (``mapInPandas`` with ``zipfile``), one archive at a time,
-without directory entries.  Include and exclude globs see the member path
+Archives are either rows ``(archive_id, content)`` (small archives held in
+a table) or rows ``(archive_id, path)`` naming zip files on mounted storage;
+the latter are opened on the executors and read member by member in
+blocks, so an archive of any size never sits in memory or in one row.
+Members are listed with ``zipfile`` in ``mapInPandas``, one archive at a
+time, without directory entries.  Include and exclude globs see the member path
 as stored.  ``strip_root`` removes the first path part only when the whole
 archive (before filtering) holds a single top-level folder and nothing
 else.  Members whose path is absolute or climbs out with ``..`` are
@@ -27,9 +30,21 @@ MEMBER_SCHEMA = (
 )
 
 
-def _members(archive_id: int, content: bytes):
+BLOCK = 1 << 20
+
+
+def _member_md5(zf: zipfile.ZipFile, info: zipfile.ZipInfo) -> str:
+    h = hashlib.md5()
+    with zf.open(info) as fh:
+        for block in iter(lambda: fh.read(BLOCK), b""):
+            h.update(block)
+    return h.hexdigest()
+
+
+def _members(archive_id: int, source):
+    """Member rows of one archive; ``source`` is the bytes or a path."""
     try:
-        zf = zipfile.ZipFile(io.BytesIO(content))
+        zf = zipfile.ZipFile(io.BytesIO(source) if isinstance(source, (bytes, bytearray)) else source)
         infos = zf.infolist()
     except (zipfile.BadZipFile, OSError, ValueError):
         return [(archive_id, None, None, None, None, False, "bad_archive")]
@@ -42,7 +57,7 @@ def _members(archive_id: int, content: bytes):
         name = info.filename
         parts = name.split("/")
         unsafe = name.startswith("/") or ".." in parts or ":" in parts[0]
-        digest = None if unsafe else hashlib.md5(zf.read(info)).hexdigest()
+        digest = None if unsafe else _member_md5(zf, info)
         rows.append((archive_id, name, None, info.file_size, digest, single_root, "unsafe_path" if unsafe else None))
     return rows
 
@@ -54,19 +69,30 @@ def archive_members(
     strip_root: bool = False,
     id_col: str = "archive_id",
     content_col: str = "content",
+    path_col: str | None = None,
 ) -> DataFrame:
     """``(archive_id, member, path, size, md5, single_root, reason)`` for
     every file member passing the globs; ``path`` is the member path with
-    the shared top folder removed when ``strip_root`` applies."""
+    the shared top folder removed when ``strip_root`` applies.  With
+    ``path_col`` the archives are zip files at those paths instead of
+    bytes in ``content_col``."""
+    source_col = path_col or content_col
 
     def per_batch(batches):
         for batch in batches:
             rows = []
-            for aid, content in zip(batch[id_col], batch[content_col]):
-                rows.extend(_members(int(aid), bytes(content) if content is not None else b""))
+            for aid, source in zip(batch[id_col], batch[source_col]):
+                if path_col is None:
+                    source = bytes(source) if source is not None else b""
+                rows.extend(_members(int(aid), source if source is not None else ""))
             yield pd.DataFrame(rows, columns=[f.split(" ")[0] for f in MEMBER_SCHEMA.split(", ")])
 
-    listed = archives.select(id_col, content_col).mapInPandas(per_batch, MEMBER_SCHEMA)
+    selected = archives.select(id_col, source_col)
+    if path_col is not None:
+        # Paths are small rows: spread them so archives open on every executor.
+        n = max(1, archives.sparkSession.sparkContext.defaultParallelism * 4)
+        selected = selected.repartition(n, id_col)
+    listed = selected.mapInPandas(per_batch, MEMBER_SCHEMA)
     keep = F.lit(True)
     if include:
         keep = glob_predicate(F.col("member"), include)

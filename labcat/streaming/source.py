@@ -6,6 +6,7 @@ import posixpath
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 
@@ -17,12 +18,14 @@ def stream_table(spark: SparkSession, path: str, max_files_per_trigger: int | No
     file source watches folders.
     """
     static = spark.read.parquet(path)
-    files = static.inputFiles()
     reader = spark.readStream.schema(static.schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     bare = path.rstrip("/")
-    if len(files) == 1 and files[0].rstrip("/").endswith(bare.split(":", 1)[-1]):
+    # One row tells whether the path is itself the data file (no file list
+    # is brought to the driver).
+    first = static.select(F.col("_metadata.file_path").alias("f")).limit(1).collect()
+    if first and first[0]["f"].rstrip("/").endswith(bare.split(":", 1)[-1]):
         return reader.option("pathGlobFilter", posixpath.basename(bare)).parquet(posixpath.dirname(bare))
     return reader.parquet(path)
 

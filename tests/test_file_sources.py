@@ -194,3 +194,25 @@ def test_bare_manifest_paths_completed_from_listing(spark):
         "p1/gone.raw": ("missing", None, None),
         "bad;line": ("rejected", None, None),
     }
+
+
+def test_archive_members_from_paths(spark):
+    folder = tempfile.mkdtemp(prefix="labcat-zips-")
+    with open(os.path.join(folder, "a.zip"), "wb") as fh:
+        fh.write(_zip({"run/": b"", "run/x.raw": b"x" * 3_000_000, "run/y.txt": b"y"}))
+    with open(os.path.join(folder, "bad.zip"), "wb") as fh:
+        fh.write(b"junk")
+    df = spark.createDataFrame(
+        [(1, os.path.join(folder, "a.zip")), (2, os.path.join(folder, "bad.zip")), (3, os.path.join(folder, "none.zip"))],
+        "archive_id bigint, path string",
+    )
+    got = sorted(
+        ((r["archive_id"], r["path"], r["md5"], r["reason"]) for r in archives.archive_members(df, strip_root=True, path_col="path").collect()),
+        key=str,
+    )
+    assert got == sorted([
+        (1, "x.raw", hashlib.md5(b"x" * 3_000_000).hexdigest(), None),
+        (1, "y.txt", hashlib.md5(b"y").hexdigest(), None),
+        (2, None, None, "bad_archive"),
+        (3, None, None, "bad_archive"),
+    ], key=str)
