@@ -70,9 +70,13 @@ class BatchLedger:
             return False
         attempt = f"a{uuid.uuid4().hex[:16]}"
         for name, df in tables.items():
+            cols = (partition_by or {}).get(name)
+            if cols:
+                # One file per partition value and batch, not one per task.
+                df = df.repartition(*cols)
             writer = df.write.mode("errorifexists")
-            if partition_by and partition_by.get(name):
-                writer = writer.partitionBy(*partition_by[name])
+            if cols:
+                writer = writer.partitionBy(*cols)
             writer.parquet(f"{self.root}/{name}/batch_id={batch_id}/attempt={attempt}")
         commit = self.spark.createDataFrame([(True,)], "done boolean")
         commit.write.mode("errorifexists").parquet(f"{self.root}/{COMMITS}/batch_id={batch_id}/attempt={attempt}")
