@@ -221,6 +221,27 @@ class InstrumentRunIngest:
         for df in (first, workunits, states, events):
             df.unpersist()
 
+    def compact(self) -> int | None:
+        """Fold the ledgers up to the last committed batch: one row per folder
+        for the folder deltas, and only the held files of folders not yet
+        ready.  Returns the batch compacted to (None when nothing ran)."""
+        upto = self.ledger.last_committed()
+        if upto is None:
+            return None
+        ready = self.ledger.read("workunits", WORKUNIT_SCHEMA, before=upto + 1).select("folder")
+
+        def fold_folders(df: DataFrame) -> DataFrame:
+            return df.groupBy("folder", "container_id", "bucket").agg(
+                F.min("first_marker_at").alias("first_marker_at"), F.min("first_file_at").alias("first_file_at")
+            )
+
+        def drop_consumed(df: DataFrame) -> DataFrame:
+            return df.join(ready, "folder", "left_anti").dropDuplicates(["event_id"])
+
+        self.ledger.compact("folders", FOLDER_SCHEMA, upto, fold_folders, ["bucket"])
+        self.ledger.compact("pending", PENDING_SCHEMA, upto, drop_consumed, ["bucket"])
+        return upto
+
     # -- running and reading ---------------------------------------------
     def run(self, events_path: str, max_files_per_trigger: int | None = None) -> None:
         """Consume every file event now available at ``events_path``, at most

@@ -15,12 +15,18 @@ is being written.  A ledger makes both harmless:
 Nothing is deleted: an abandoned attempt stays on storage, unread.  Reads
 filter on ``batch_id`` (a partition column) so earlier batches are pruned at
 listing time.
+
+``compact`` folds the committed batches of a table up to some batch into one
+snapshot (optionally reduced by the caller, e.g. to drop rows that are no
+longer needed), committed the same way; later reads start from the newest
+snapshot and add only the batches after it, so a long-running stream does
+not read ever more small per-batch files.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +36,7 @@ from pyspark.sql import types as T
 from labcat.catalog import broadcast_if_bounded
 
 COMMITS = "commits"
+SNAPSHOTS = "snapshots"
 
 
 class BatchLedger:
@@ -82,16 +89,73 @@ class BatchLedger:
         commit.write.mode("errorifexists").parquet(f"{self.root}/{COMMITS}/batch_id={batch_id}/attempt={attempt}")
         return True
 
+    def _snapshot(self, name: str, before: int | None) -> tuple[int, str] | None:
+        """``(upto, attempt)`` of the newest committed snapshot usable before ``before``."""
+        done = self._read(SNAPSHOTS)
+        if done is None:
+            return None
+        done = done.where(F.col("name") == name)
+        if before is not None:
+            done = done.where(F.col("upto") < before)
+        best = done.groupBy("upto").agg(F.min("attempt").alias("attempt")).orderBy(F.col("upto").desc()).limit(1).collect()
+        return (int(best[0]["upto"]), best[0]["attempt"]) if best else None
+
     def read(self, name: str, schema: T.StructType | str, before: int | None = None) -> DataFrame:
         """Committed rows of table ``name`` (batches before ``before`` when
         given), with the ledger's ``batch_id`` column; empty with ``schema``
-        when nothing was committed yet."""
+        when nothing was committed yet.  Rows of a snapshot carry the last
+        batch id it covers."""
         empty = self.spark.createDataFrame([], schema).withColumn("batch_id", F.lit(None).cast("int"))
+        parts = []
+        snap = self._snapshot(name, before)
+        if snap is not None:
+            upto, attempt = snap
+            try:
+                base = self.spark.read.parquet(f"{self.root}/snapshot_{name}/upto={upto}/attempt={attempt}")
+            except AnalysisException:
+                # A snapshot with no rows wrote no data files.
+                base = self.spark.createDataFrame([], schema)
+            parts.append(base.withColumn("batch_id", F.lit(upto).cast("int")).select(*empty.columns))
         rows, done = self._read(name), self.commits()
-        if rows is None or done is None:
+        if rows is not None and done is not None:
+            if before is not None:
+                rows, done = rows.where(F.col("batch_id") < before), done.where(F.col("batch_id") < before)
+            if snap is not None:
+                rows, done = rows.where(F.col("batch_id") > snap[0]), done.where(F.col("batch_id") > snap[0])
+            # One commit row per batch: bounded by the number of micro-batches.
+            kept = rows.join(broadcast_if_bounded(done), ["batch_id", "attempt"], "left_semi").drop("attempt")
+            parts.append(kept.select(*empty.columns))
+        if not parts:
             return empty
-        if before is not None:
-            rows, done = rows.where(F.col("batch_id") < before), done.where(F.col("batch_id") < before)
-        # One commit row per batch: bounded by the number of micro-batches.
-        kept = rows.join(broadcast_if_bounded(done), ["batch_id", "attempt"], "left_semi").drop("attempt")
-        return kept.select(*empty.columns)
+        out = parts[0]
+        for part in parts[1:]:
+            out = out.unionByName(part)
+        return out
+
+    def last_committed(self) -> int | None:
+        done = self._read(COMMITS)
+        if done is None:
+            return None
+        value = done.agg(F.max("batch_id")).first()[0]
+        return int(value) if value is not None else None
+
+    def compact(
+        self,
+        name: str,
+        schema: T.StructType | str,
+        upto: int,
+        reduce: Callable[[DataFrame], DataFrame] | None = None,
+        partition_by: Sequence[str] = (),
+    ) -> None:
+        """Fold the committed batches of ``name`` up to ``upto`` into one
+        snapshot, passed through ``reduce`` first when given."""
+        rows = self.read(name, schema, before=upto + 1).drop("batch_id")
+        if reduce is not None:
+            rows = reduce(rows)
+        attempt = f"a{uuid.uuid4().hex[:16]}"
+        writer = (rows.repartition(*partition_by) if partition_by else rows).write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(f"{self.root}/snapshot_{name}/upto={upto}/attempt={attempt}")
+        commit = self.spark.createDataFrame([(True,)], "done boolean")
+        commit.write.mode("errorifexists").parquet(f"{self.root}/{SNAPSHOTS}/name={name}/upto={upto}/attempt={attempt}")

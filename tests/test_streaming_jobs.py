@@ -67,6 +67,26 @@ def test_ingest_restarts_without_duplicates(spark, sf_small):
     assert min(w["workunit_id"] for w in wus) == last + 1
 
 
+def test_ingest_compaction_between_runs(spark, sf_small):
+    feed, chunks = _split_feed(os.path.join(sf_small, "file_events.parquet"), 3)
+    state = scratch_path(spark, "test-ingest-compact")
+    resources = spark.read.parquet(os.path.join(sf_small, "resources.parquet"))
+    held = resources.selectExpr("container_id", "filechecksum AS checksum")
+    last = spark.read.parquet(os.path.join(sf_small, "workunits.parquet")).agg({"id": "max"}).first()[0]
+    held_before = None
+    for i, chunk in enumerate(chunks):
+        pq.write_table(chunk, os.path.join(feed, f"part-{i}.parquet"))
+        job = InstrumentRunIngest(spark, state, held, last)
+        job.run(feed)
+        held_before = job.ledger.read("pending", "event_id bigint, folder string, bucket int").count()
+        assert job.compact() == i
+        assert job.ledger.read("pending", "event_id bigint, folder string, bucket int").count() <= held_before
+    cols = ["folder", "name", "checksum", "size", "mtime", "container_id"]
+    assert _rows(job.ingested(), cols) == _rows(S.ingest_instrument_runs(spark, sf_small), cols)
+    folders = job.ledger.read("folders", "folder string, bucket int")
+    assert folders.count() == folders.select("folder").distinct().count()
+
+
 def test_register_and_ready_restart(spark, sf_small):
     feed, chunks = _split_feed(os.path.join(sf_small, "file_events.parquet"), 4)
     reg_state, ready_state = scratch_path(spark, "test-reg"), scratch_path(spark, "test-ready")
