@@ -202,3 +202,24 @@ def test_ready_runs_hand_made_feed(spark):
     stream.run(feed)
     got = [(r["folder"], r["n_files"]) for r in stream.ready("2025-06-03T00:00:00Z", 7).collect()]
     assert got == [("ok", 2)]
+
+
+def test_ledger_ignores_uncommitted_attempts_and_replays(spark):
+    from labcat.streaming.ledger import BatchLedger
+
+    root = scratch_path(spark, "test-ledger")
+    ledger = BatchLedger(spark, root)
+    schema = "k string, v bigint"
+    rows = spark.createDataFrame([("a", 1), ("b", 2)], schema)
+    # An attempt that wrote its rows but failed before committing.
+    rows.write.parquet(f"{root}/t/batch_id=0/attempt=acrashed")
+    assert ledger.read("t", schema).count() == 0 and not ledger.committed(0)
+    assert ledger.write_batch(0, {"t": rows})
+    assert not ledger.write_batch(0, {"t": rows})  # a replay writes nothing
+    assert ledger.write_batch(1, {"t": spark.createDataFrame([("c", 3)], schema)})
+    assert sorted(map(tuple, ledger.read("t", schema).select("k", "v", "batch_id").collect())) == [("a", 1, 0), ("b", 2, 0), ("c", 3, 1)]
+    assert ledger.read("t", schema, before=1).count() == 2
+    ledger.compact("t", schema, 0, lambda df: df.where("v > 1"))
+    assert sorted(r["k"] for r in ledger.read("t", schema).collect()) == ["b", "c"]
+    assert sorted(r["k"] for r in ledger.read("t", schema, before=1).collect()) == ["b"]
+    assert ledger.last_committed() == 1
