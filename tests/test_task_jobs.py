@@ -96,3 +96,26 @@ def test_run_per_task_calls_only_with_one_task(spark):
     rows = spark.range(200).select((F.col("id") % 7).alias("workunit_id"), (F.col("id") % 3).cast("string").alias("task"))
     out = tasks.run_per_task(rows, check, "workunit_id bigint, task string, n bigint")
     assert out.agg(F.sum("n")).first()[0] == 200
+
+
+def test_large_task_spreads_over_files_and_calls(spark):
+    import glob
+    import os
+
+    hot = spark.range(500).selectExpr("7 AS workunit_id", "'work' AS task", "id AS resource_id")
+    cold = spark.range(20).selectExpr("id + 100 AS workunit_id", "'work' AS task", "id AS resource_id")
+    rows = hot.unionByName(cold)
+    out = scratch_path(spark, "test-spread")
+    tasks.write_tasks(rows, out, rows_per_file=100)
+    hot_files = glob.glob(os.path.join(out, "workunit_id=7", "task=work", "*.parquet"))
+    cold_files = glob.glob(os.path.join(out, "workunit_id=100", "task=work", "*.parquet"))
+    assert len(hot_files) > 1 and len(cold_files) == 1
+    assert spark.read.parquet(out).count() == 520
+
+    def sizes(group):
+        assert group["workunit_id"].nunique() == 1
+        return group[["workunit_id", "task"]].head(1).assign(n=len(group))
+
+    calls = tasks.run_per_task(rows, sizes, "workunit_id bigint, task string, n bigint", rows_per_chunk=100).collect()
+    hot_calls = [c["n"] for c in calls if c["workunit_id"] == 7]
+    assert sum(hot_calls) == 500 and len(hot_calls) > 1
