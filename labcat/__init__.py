@@ -15,7 +15,15 @@ from instrument folders.  Every job is a DataFrame plan over those tables:
   result DataFrame
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 from labcat.catalog import Catalog
 from labcat.session import build_session, scratch_path
 
+# Functions of this package that run on Python workers (the pandas-backed
+# operators) are shipped by value, so workers need not import the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["Catalog", "build_session", "scratch_path"]
