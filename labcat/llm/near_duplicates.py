@@ -8,7 +8,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labcat.llm.components import connected_components, written
@@ -101,6 +101,14 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def finer_pair(one: Column, two: Column) -> Column:
+    """Which pairs of buckets make a finer one: a quarter, the same for all documents.
+
+    Documents at the limit share about ten buckets, so some of their pairs are among them.
+    """
+    return F.pmod(F.xxhash64(one, two), F.lit(4)) == 0
+
+
 def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Confirmed links between documents that share buckets: ``members`` has (bucket, doc_id).
 
@@ -138,8 +146,10 @@ def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     near = few.join(other, "bucket").where("part <> part_b AND doc_id < b").select(F.col("doc_id").alias("a"), "b")
     many = open_buckets.where(F.col("size") > SMALL_BUCKET)
     keys = many.groupBy("doc_id").agg(F.array_sort(F.collect_set("bucket")).alias("own"))
-    finer = keys.select("doc_id", F.explode("own").alias("one"), "own").select(
-        "doc_id", F.explode(F.transform(F.filter("own", lambda k: k > F.col("one")), lambda k: F.xxhash64("one", k))).alias("bucket")
+    finer = (
+        keys.select("doc_id", F.explode("own").alias("one"), "own")
+        .select("doc_id", F.explode(F.filter("own", lambda k: (k > F.col("one")) & finer_pair(F.col("one"), k))).alias("two"), "one")
+        .select("doc_id", F.xxhash64("one", "two").alias("bucket"))
     )
     more = confirmed(near.union(hubs(finer, 3)).distinct(), sets, percent)
     return links.union(more)
