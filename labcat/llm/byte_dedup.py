@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from labcat.llm import block_exchange as exchange
-from labcat.llm.hashing import covered, inside, mix, window_hashes
+from labcat.llm.hashing import MULTIPLIER, covered, inside, mix, window_hashes
 
 RESULT_SCHEMA = "doc_id {id_type}, n_bytes long, n_removed long, n_spans long, kept binary"
 BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
@@ -37,12 +37,12 @@ class _Bytes:
         parts = [text if text is not None else b"" for text in texts]
         self.data = np.frombuffer(b"".join(parts), dtype=np.uint8)
         self.bounds = np.cumsum([0, *map(len, parts)])
-        self.length = length
+        self.length, self.anchor = length, anchor
         self.anchors = np.empty(0, np.uint64)
         self.valid = inside(self.bounds, length)
         if not self.valid.any():
             return
-        hashes = window_hashes(BYTE_VALUES[self.data], anchor)
+        self.hashes = hashes = window_hashes(BYTE_VALUES[self.data], anchor)
         width = length - anchor + 1
         self.smallest = np.where(self.valid, sliding(hashes, width, np.minimum), np.uint64(0))
         edge = np.zeros(width - 1, dtype=np.uint64)
@@ -56,7 +56,9 @@ class _Bytes:
         change = np.flatnonzero(np.append(True, self.smallest[1:] != self.smallest[:-1]))
         lengths = np.diff(np.append(change, len(self.smallest)))
         starts = np.flatnonzero(np.repeat(np.isin(self.smallest[change], repeated), lengths) & self.valid)
-        return starts, window_hashes(BYTE_VALUES[self.data], self.length)[starts]
+        # Two anchors cover a run from its start and to its end.
+        tail = self.hashes[starts + self.length - self.anchor]
+        return starts, mix(self.hashes[starts] + tail * np.uint64(MULTIPLIER))
 
 
 def remove_repeated_bytes(
@@ -64,7 +66,7 @@ def remove_repeated_bytes(
     id_col: str = "doc_id",
     text_col: str = "text",
     length: int = 400,
-    anchor: int = 300,
+    anchor: int = 256,
     rows_per_block: int = 1000,
 ) -> DataFrame:
     """Drop each byte covered by a run of ``length`` bytes that also starts elsewhere.
@@ -75,8 +77,8 @@ def remove_repeated_bytes(
     removed runs) and ``kept``, the other bytes.  Null and empty texts have no
     bytes; ids may be null or repeat; other columns are ignored.
     """
-    if not 0 < anchor <= length:
-        raise ValueError("anchor must be between 1 and length")
+    if not length <= 2 * anchor <= 2 * length:
+        raise ValueError("anchor must be between half of length and length")
     blocks, shards = exchange.document_blocks(docs, id_col, text_col, rows_per_block)
 
     def anchor_keys(texts: pd.Series) -> np.ndarray:
