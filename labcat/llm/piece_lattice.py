@@ -39,7 +39,7 @@ class PieceTable:
     ranks: dict[str, float]
     halves: dict[str, tuple[str, str]]
     byte_ids: list[int]
-    longest: int
+    starts: frozenset[str]
     unit: re.Pattern = UNIT
     units: dict[str, bytes] = field(default_factory=dict)
     neighbours: dict[tuple[str, str], bool] = field(default_factory=dict)
@@ -64,22 +64,25 @@ class PieceTable:
 
     def unit_ids(self, unit: str) -> bytes:
         """Ids of one unit, packed: the fold over its lattice."""
-        ids, neighbours, longest = self.ids, self.neighbours, self.longest
-        last = [""]  # for each end, the piece that the text up to there ends with
-        for end in range(1, len(unit) + 1):
-            for start in range(end - longest if end > longest else 0, end):
+        ids, starts, neighbours, size = self.ids, self.starts, self.neighbours, len(unit)
+        last: list[str | None] = [""] + [None] * size  # for each end, the piece that the text up to there ends with
+        for start in range(size):
+            before = last[start]
+            for end in range(start + 1, size + 1):
                 piece = unit[start:end]
-                if piece in ids:
-                    pair = last[start], piece
-                    if pair not in neighbours:
-                        neighbours[pair] = self.fits(*pair)
-                    if neighbours[pair]:
-                        last.append(piece)
-                        break
-            else:
-                last.append("")  # no piece holds this character; its bytes stand alone
+                if last[end] is None and piece in ids:
+                    pair = before, piece
+                    fits = neighbours.get(pair)
+                    if fits is None:
+                        fits = neighbours[pair] = self.fits(before, piece)
+                    if fits:
+                        last[end] = piece
+                if piece not in starts:
+                    break
+            if last[start + 1] is None:
+                last[start + 1] = ""  # no piece holds this character; its bytes stand alone
+        end = size
         found: list[int] = []
-        end = len(unit)
         while end:
             if piece := last[end]:
                 found.append(ids[piece])
@@ -111,10 +114,14 @@ class PieceTable:
             self.neighbours.clear()
         return b"".join(out)
 
-    def id_bytes(self) -> dict[int, bytes]:
-        """What each id stands for in a text."""
-        known = {i: piece.replace(SPACE, " ").encode() for piece, i in self.ids.items()}
-        return known | {i: bytes([value]) for value, i in enumerate(self.byte_ids)}
+    def id_bytes(self) -> list[bytes]:
+        """What each id stands for in a text; control ids stand for nothing."""
+        known = [b""] * (1 + max(*self.ids.values(), *self.byte_ids))
+        for piece, i in self.ids.items():
+            known[i] = piece.replace(SPACE, " ").encode()
+        for value, i in enumerate(self.byte_ids):
+            known[i] = bytes([value])
+        return known
 
 
 def load_pieces(model_file: str) -> PieceTable:
@@ -130,8 +137,9 @@ def load_pieces(model_file: str) -> PieceTable:
     ids = {model.id_to_piece(i): i for i in usual if halves.get(model.id_to_piece(i), True)}
     halves = {piece: pair for piece, pair in halves.items() if pair}
     unit = UNIT if any(re.search(LETTER + STOP, piece) for piece in ids) else SHORT_UNIT
+    starts = frozenset(piece[:end] for piece in ids for end in range(1, len(piece)))
     every_byte = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-    return PieceTable(ids, ranks, halves, every_byte, max(map(len, ids)), unit)
+    return PieceTable(ids, ranks, halves, every_byte, starts, unit)
 
 
 def last_merge(piece: str, ranks: dict[str, float]) -> tuple[str, str] | None:
