@@ -97,7 +97,7 @@ def train_rules(
     rows = labelled.where(F.col(label_col).isNotNull()).select(
         F.col(label_col).cast("double").alias("label"), *(c.alias(n) for n, c in statistics.items())
     )
-    rows = written(rows, "statistics").repartition(8)
+    rows = written(rows, "statistics").coalesce(2)
     share = rows.agg(F.avg("label")).first()[0]
     if share in (None, 0.0, 1.0):
         share = min(0.99, max(0.01, 0.5 if share is None else share))
@@ -108,7 +108,7 @@ def train_rules(
     columns = {name: F.col(name) for name in names}
     met = rows.select("label", *(holds(rule, columns).cast("double").alias(f"r{i}") for i, rule in enumerate(rules)))
     inputs = VectorAssembler(inputCols=met.columns[1:], outputCol="features").transform(met).select("label", "features")
-    fitted = LogisticRegression(regParam=lasso, elasticNetParam=1.0, standardization=False, maxIter=60).fit(inputs)
+    fitted = LogisticRegression(regParam=lasso, elasticNetParam=1.0, standardization=False, maxIter=40).fit(inputs)
     weighted = zip(rules, map(float, fitted.coefficients.toArray()), strict=True)
     return RuleModel(float(fitted.intercept), tuple((rule, weight) for rule, weight in weighted if abs(weight) > 1e-4))
 

@@ -25,6 +25,8 @@ KINDS = tuple(kind for kind, *_ in PATTERNS) + (MODEL_KIND,)
 # Characters the model tells apart; position 0 stands for all others.
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
 STATES = len(ALPHABET) + 1
+# Weight of the single characters' shares, in pairs.
+PRIOR = 20
 CANDIDATE = "[A-Za-z0-9+/_=-]{20,}"
 ORDINARY = "[A-Za-z][A-Za-z_-]{7,}"
 
@@ -47,24 +49,23 @@ def train_transitions(samples: DataFrame) -> list[float]:
     """Log-likelihood ratio of each character pair: random strings against ordinary ones.
 
     ``samples`` has ``value`` and ``random``.  The counts come to the driver: at
-    most one for each pair of characters and label.  Pairs start from a count of
-    one, so unseen ones weigh little; without samples every ratio is 0.
+    most one for each pair of characters and label.  A pair that was rarely seen is
+    weighed by how often its second character was; without samples every ratio is 0.
     """
     pairs = samples.where(F.length("value") > 1).select(
         "random",
         F.explode(F.transform(F.sequence(F.lit(1), F.length("value") - 1), lambda i: _pair(F.col("value"), i))).alias("pair"),
     )
-    counts = {label: [1.0] * (STATES * STATES) for label in (True, False)}
+    counts = {label: [0] * (STATES * STATES) for label in (True, False)}
     for random, pair, count in pairs.groupBy("random", "pair").count().collect():
         counts[random][pair] += count
-    ratios = []
-    for state in range(STATES):
-        rows = {label: counts[label][state * STATES : (state + 1) * STATES] for label in counts}
-        ratios += [
-            round(math.log(a / sum(rows[True])) - math.log(b / sum(rows[False])), 4)
-            for a, b in zip(rows[True], rows[False], strict=True)
-        ]
-    return ratios
+
+    def logs(own: list[int]) -> list[float]:
+        share = [(sum(own[second::STATES]) + 1) / (sum(own) + STATES) for second in range(STATES)]
+        rows = [own[first * STATES : (first + 1) * STATES] for first in range(STATES)]
+        return [math.log((n + PRIOR * p) / (sum(row) + PRIOR)) for row in rows for n, p in zip(row, share, strict=True)]
+
+    return [round(a - b, 4) for a, b in zip(logs(counts[True]), logs(counts[False]), strict=True)]
 
 
 def _pair(text: Column, place: Column) -> Column:
