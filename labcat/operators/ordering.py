@@ -3,7 +3,9 @@
 A single global window (``row_number() OVER (ORDER BY ...)``) moves every
 row into one task.  ``dense_positions`` instead range-partitions the rows,
 numbers them inside each range and adds the row counts of the earlier ranges,
-so numbering stays parallel at any size.
+so numbering stays parallel at any size.  The partitioned rows are written once
+and read for both steps: range borders are sampled, so a second shuffle of the
+same rows could draw them elsewhere.
 """
 
 from __future__ import annotations
@@ -14,6 +16,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from labcat.functions.util import as_col
+from labcat.session import scratch_path
+
+
+def _ranged(df: DataFrame, cols: list, num_partitions: int | None) -> DataFrame:
+    """``df`` with ``_range``, the number of its range in ``cols`` order, as a written table."""
+    spark = df.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path = scratch_path(spark, "ranges")
+    ranged = df.repartitionByRange(n, *cols).withColumn("_range", F.spark_partition_id())
+    ranged.write.parquet(path)
+    return spark.read.schema(ranged.schema).parquet(path)
 
 
 def dense_positions(
@@ -27,10 +40,8 @@ def dense_positions(
     ``order_by`` must be a total order (end it with a unique key) so positions
     do not depend on partitioning.
     """
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = [as_col(c) for c in order_by]
-    ranged = df.repartitionByRange(n, *cols).withColumn("_range", F.spark_partition_id())
+    ranged = _ranged(df, cols, num_partitions)
     in_range = Window.partitionBy("_range").orderBy(*cols)
     numbered = ranged.withColumn("_rn", F.row_number().over(in_range))
     sizes = numbered.groupBy("_range").agg(F.max("_rn").alias("_size"))
@@ -94,10 +105,8 @@ def preceding_sum(
     ``order_by`` order (a total order).  Same range-partition scheme as
     ``dense_positions``: running sums inside each range plus the totals of
     earlier ranges, so no step holds all rows."""
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = [as_col(c) for c in order_by]
-    ranged = df.repartitionByRange(n, *cols).withColumn("_range", F.spark_partition_id())
+    ranged = _ranged(df, cols, num_partitions)
     in_range = Window.partitionBy("_range").orderBy(*cols).rowsBetween(Window.unboundedPreceding, -1)
     summed = ranged.withColumn("_before", F.coalesce(F.sum(value).over(in_range), F.lit(0)))
     totals = ranged.groupBy("_range").agg(F.sum(value).alias("_total"))
