@@ -8,7 +8,6 @@ reach the Parquet scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # Entity tables of a catalog folder.  Small fixed tables keep their size as the
 # catalog grows; the others grow with it.
@@ -28,9 +27,6 @@ ENTITY_TABLES = (
     "entity_links",
 )
 
-# Upper bound on rows of a table we broadcast to every executor.
-BROADCAST_ROW_LIMIT = 200_000
-
 
 class Catalog:
     """Lazily opened catalog tables under one base folder."""
@@ -50,17 +46,6 @@ class Catalog:
             return self.table(name)
         raise AttributeError(name)
 
-    def dimension(self, name: str, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-        """A small table, broadcast when its row count is proven below ``limit``."""
-        return broadcast_if_bounded(self.table(name), limit)
-
-
-def broadcast_if_bounded(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only after checking it has at most ``limit`` rows.
-
-    The check reads at most ``limit + 1`` rows.  Larger inputs are returned
-    unchanged so the planner (and adaptive execution) picks a shuffle join.
-    """
-    if df.limit(limit + 1).count() <= limit:
-        return F.broadcast(df)
-    return df
+    def dimension(self, name: str) -> DataFrame:
+        """A small fixed table; Spark broadcasts it while its size is under the session's threshold."""
+        return self.table(name)

@@ -24,12 +24,12 @@ def parse_catalog_time(c) -> Column:
     """
     text = strip_ws(c)
     canonical = F.regexp_replace(F.regexp_replace(text, "T", " "), "Z$", "")
-    return F.when(text.rlike(ISO_TIME_PATTERN), canonical.try_cast("timestamp"))
+    return F.when(text.rlike(ISO_TIME_PATTERN), F.concat(canonical, F.lit("+00:00")).try_cast("timestamp"))
 
 
 def format_utc(c) -> Column:
-    """``YYYY-MM-DD hh:mm:ss`` text of a timestamp, fraction dropped (UTC session)."""
-    return F.date_format(as_col(c), "yyyy-MM-dd HH:mm:ss")
+    """``YYYY-MM-DD hh:mm:ss`` text of a timestamp in UTC, fraction dropped, in any session."""
+    return F.date_format(F.to_utc_timestamp(as_col(c), F.current_timezone()), "yyyy-MM-dd HH:mm:ss")
 
 
 def epoch_seconds(c) -> Column:

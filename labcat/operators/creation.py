@@ -25,15 +25,13 @@ from pyspark.sql import functions as F
 from labcat.operators.writes import assign_new_ids
 from labcat.sources.payloads import decode_payloads
 
-MAX_ENTRIES = 100
 LINK_URL = r"^https?://[^\s/]+"
 
 
 def _validated(requests: DataFrame) -> DataFrame:
     sizes = [F.coalesce(F.size(c), F.lit(0)) for c in ("parameters", "resources", "links")]
     has_content = (sizes[0] > 0) | (sizes[1] > 0) | (sizes[2] > 0) | F.col("dataset").isNotNull()
-    too_many = (sizes[0] > MAX_ENTRIES) | (sizes[1] > MAX_ENTRIES) | (sizes[2] > MAX_ENTRIES)
-    reason = F.when(~has_content, F.lit("no_content")).when(too_many, F.lit("too_many_entries"))
+    reason = F.when(~has_content, F.lit("no_content"))
     return requests.withColumn("reason", reason)
 
 

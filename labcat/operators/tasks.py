@@ -180,36 +180,22 @@ def run_per_task(
     fn: TaskFunction,
     schema: T.StructType | str,
     keys: tuple[str, ...] = ("workunit_id", "task"),
-    rows_per_chunk: int = 100_000,
 ) -> DataFrame:
-    """Apply ``fn`` to the rows of each task and collect its output rows.
-
-    ``fn`` receives a pandas frame of rows of one task (all with the same
-    ``keys``) and returns rows of ``schema``; it is called on bounded chunks
-    (Arrow batches) of a task, so it must treat rows independently, as a
-    per-file converter does.  Rows are first spread by task
-    (``spread_by_task``), so calls are few and run on every executor, and a
-    large task is split over several.  A failed call fails the Spark task,
+    """Call ``fn`` once per task, on that task's rows, and collect its output rows.
+
+    ``fn`` receives a pandas frame with all rows of one task (equal ``keys``) and
+    returns rows of ``schema``, or None.  Tasks run on every executor; the rows of
+    one task are held in memory together.  A failed call fails the Spark task,
     which Spark retries.
     """
     out_schema = tasks.sparkSession.createDataFrame([], schema).schema
-    key_list = list(keys)
-
-    def per_batch(batches):
-        names = [f.name for f in out_schema.fields]
-        for batch in batches:
-            if batch.empty:
-                continue
-            outs = []
-            for _, group in batch.groupby(key_list, sort=False, dropna=False):
-                out = fn(group.reset_index(drop=True))
-                if out is not None and len(out):
-                    outs.append(out[names])
-            if outs:
-                # One Arrow batch per input batch, not one per task.
-                yield pd.concat(outs, ignore_index=True)
-
-    return spread_by_task(tasks, keys, rows_per_chunk).mapInPandas(per_batch, out_schema)
+    names = out_schema.names
+
+    def call(group: pd.DataFrame) -> pd.DataFrame:
+        out = fn(group)
+        return pd.DataFrame(columns=names) if out is None else out[names]
+
+    return tasks.groupBy(*keys).applyInPandas(call, out_schema)
 
 
 def task_status(outputs: DataFrame, tasks: DataFrame, ok_col: str = "ok") -> DataFrame:

@@ -33,7 +33,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from labcat.catalog import broadcast_if_bounded
 
 COMMITS = "commits"
 SNAPSHOTS = "snapshots"
@@ -123,7 +122,7 @@ class BatchLedger:
             if snap is not None:
                 rows, done = rows.where(F.col("batch_id") > snap[0]), done.where(F.col("batch_id") > snap[0])
             # One commit row per batch: bounded by the number of micro-batches.
-            kept = rows.join(broadcast_if_bounded(done), ["batch_id", "attempt"], "left_semi").drop("attempt")
+            kept = rows.join(done, ["batch_id", "attempt"], "left_semi").drop("attempt")
             parts.append(kept.select(*empty.columns))
         if not parts:
             return empty

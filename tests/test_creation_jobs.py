@@ -94,3 +94,19 @@ def test_split_write_reports(spark):
         4: ("error", None, "Workunit 14 could not be removed"),
         5: ("error", None, None),
     }
+
+
+def test_large_requests_keep_their_own_rows(spark):
+    requests = spark.range(1, 41).selectExpr(
+        "int(id) AS request_id", "10 AS container_id", "5 AS application_id", "concat('run', id) AS workunit_name",
+        "'' AS description",
+        "map_from_arrays(transform(sequence(1, 150), i -> concat('k', i)), transform(sequence(1, 150), i -> string(id))) AS parameters",
+        "CAST(NULL AS map<string,string>) AS resources", "CAST(NULL AS map<string,string>) AS links",
+        "CAST(NULL AS struct<name:string,base64:string>) AS dataset", "CAST(NULL AS array<bigint>) AS input_resource_ids",
+        "CAST(NULL AS bigint) AS input_dataset_id",
+    )
+    out = creation.create_workunits(requests, {})
+    owners = {r["id"]: str(r["request_id"]) for r in out["workunits"].collect()}
+    rows = out["parameters"].collect()
+    assert sorted(r["id"] for r in rows) == list(range(1, 6001))
+    assert all(owners[r["workunit_id"]] == r["value"] for r in rows)

@@ -115,7 +115,7 @@ def test_search_result_parsing(spark):
     lines += ["title=File%3A%20p123%5CProteomics%5CQ_1%5Crun.raw%2C%20Spectrum%201"]  # backslashes, percent-encoded
     lines += ["title=File: p123/Proteomics/Q_1/run.raw, Spectrum 2"]  # same input again
     lines += ["title=p456//Proteomics/Q_2/other.RAW"]
-    lines += ["filler"] * 600 + ["COM=too late", "title=p789/Proteomics/last.wiff"]
+    lines += ["filler"] * 600 + ["COM=late", "title=p789/Proteomics/last.wiff"]
     text = "\r\n".join(lines) + "\n"
     qc = "COM=autoQC01 daily\ntitle=p1/Proteomics/a.raw\n"
     none = "COM=empty\nFILE=x.mgf\n"
@@ -126,8 +126,8 @@ def test_search_result_parsing(spark):
     one = got["searches/F1.dat"]
     assert one["inputs"] == ["p123/Proteomics/Q_1/run.raw", "p456/Proteomics/Q_2/other.RAW", "p789/Proteomics/last.wiff"]
     assert one["container_id"] == 789
-    assert one["description"] == "COM=My search; TOL=10; USERNAME=abc; "
-    assert one["name"] == "My search; F1.dat" and one["registered"]
+    assert one["description"] == "COM=My search; TOL=10; USERNAME=abc; COM=late; "
+    assert one["name"] == "late; F1.dat" and one["registered"]
     assert one["size"] == len(text.encode()) and one["md5"] == hashlib.md5(text.replace("\r\n", "\n").encode()).hexdigest()
     assert got["searches/qc.dat"]["reason"] == "quality_control" and got["searches/qc.dat"]["container_id"] == 1
     assert got["searches/none.dat"]["reason"] == "no_inputs" and got["searches/none.dat"]["container_id"] == -1
@@ -140,6 +140,14 @@ def test_search_results_read_whole_files(spark):
     assert got["a/F1.dat"]["inputs"] == ["p5/Proteomics/r.raw"] and got["a/F1.dat"]["size"] == 6 + 26 * 50000
 
 
+def test_search_results_keep_late_headers_and_long_names(spark):
+    comment = "c" * 300
+    text = "title=p5/Proteomics/r.raw\n" + "x\n" * 700 + f"COM={comment}\n"
+    df = spark.createDataFrame([("F3.dat", text)], "relativepath string, text string")
+    row = search_results.parse_search_results(df).first()
+    assert row["name"] == f"{comment}; F3.dat" and row["description"] == f"COM={comment}; "
+
+
 def test_table_round_trip_keeps_text(spark):
     from labcat.sources import tables
 

@@ -98,7 +98,7 @@ def test_run_per_task_calls_only_with_one_task(spark):
     assert out.agg(F.sum("n")).first()[0] == 200
 
 
-def test_large_task_spreads_over_files_and_calls(spark):
+def test_large_task_spreads_over_files(spark):
     import glob
     import os
 
@@ -112,10 +112,12 @@ def test_large_task_spreads_over_files_and_calls(spark):
     assert len(hot_files) > 1 and len(cold_files) == 1
     assert spark.read.parquet(out).count() == 520
 
+
+def test_user_code_is_called_once_per_task(spark):
+    rows = spark.range(0, 25_000, 1, 5).selectExpr("IF(id < 24000, 7, id % 5) AS workunit_id", "'work' AS task", "id AS resource_id")
+
     def sizes(group):
-        assert group["workunit_id"].nunique() == 1
         return group[["workunit_id", "task"]].head(1).assign(n=len(group))
 
-    calls = tasks.run_per_task(rows, sizes, "workunit_id bigint, task string, n bigint", rows_per_chunk=100).collect()
-    hot_calls = [c["n"] for c in calls if c["workunit_id"] == 7]
-    assert sum(hot_calls) == 500 and len(hot_calls) > 1
+    calls = tasks.run_per_task(rows, sizes, "workunit_id bigint, task string, n bigint").collect()
+    assert {c["workunit_id"]: c["n"] for c in calls} == {7: 24_000} | {i: 200 for i in range(5)} and len(calls) == 6
