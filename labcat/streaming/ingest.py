@@ -14,6 +14,10 @@ it has shown both the run marker and another file.  Then:
   the container nor by any file of the container ingested before it (a
   first pass counts from its ``R``).  A missing checksum matches nothing.
 
+An event observed at or before ``R`` may reach a micro-batch after the one
+that ran the first pass.  It still belongs to the first pass: it is ingested
+when it is the latest version of its name, and replaces an older one.
+
 Files of folders that are not ready yet are held in a ``pending`` table.
 Every micro-batch writes its folder deltas, held files, ingested files and
 new workunits to a ledger in one commit, so a restart continues from the
@@ -64,6 +68,12 @@ def _buckets_of(folders: DataFrame) -> list[int]:
     return [r[0] for r in folders.select(folder_bucket().alias("b")).distinct().collect()]
 
 
+def _latest_versions(files: DataFrame) -> DataFrame:
+    """The version of each file with the greatest ``mtime``, then ``event_id``."""
+    version = F.max_by(F.struct(*files.columns), F.struct("mtime", "event_id"))
+    return files.groupBy("folder", "name").agg(version.alias("_e")).select("_e.*")
+
+
 def _ready_time(first_marker_at, first_file_at):
     both = first_marker_at.isNotNull() & first_file_at.isNotNull()
     return F.when(both, F.greatest(first_marker_at, first_file_at))
@@ -110,8 +120,9 @@ class InstrumentRunIngest:
             "folder",
             "container_id",
             _ready_time(F.col("_pm"), F.col("_pf")).alias("ready_before"),
-            _ready_time(
-                F.least("_pm", "first_marker_at"), F.least("_pf", "first_file_at")
+            F.coalesce(
+                _ready_time(F.col("_pm"), F.col("_pf")),
+                _ready_time(F.least("_pm", "first_marker_at"), F.least("_pf", "first_file_at")),
             ).alias("ready_at"),
         )
         return deltas, states
@@ -139,16 +150,38 @@ class InstrumentRunIngest:
             .join(folders, "folder")
             .where(F.col("observed_at") <= F.col("ready_at"))
             .dropDuplicates(["event_id"])
-        )
-        latest = candidates.groupBy("folder", "name").agg(
-            F.max_by(F.struct(*EVENT_FIELDS), F.struct("mtime", "event_id")).alias("_e")
+            .select(*EVENT_FIELDS)
         )
         return (
-            latest.select(*[F.col(f"_e.{c}").alias(c) for c in EVENT_FIELDS])
+            _latest_versions(candidates)
             .join(workunits.select("folder", "workunit_id"), "folder")
             .withColumn("pass", F.lit("first"))
         )
 
+    def _late_first_pass(self, events: DataFrame, states: DataFrame, all_workunits: DataFrame, batch_id: int) -> DataFrame:
+        """Files of the first pass that arrive after it: new names, and versions newer than the ingested ones."""
+        late = (
+            events.where(F.col("name") != self.marker)
+            .join(states.where(F.col("ready_before").isNotNull()).select("folder", "ready_before"), "folder")
+            .where(F.col("observed_at") <= F.col("ready_before"))
+            .select(*EVENT_FIELDS)
+        )
+        ingested = (
+            self.ledger.read("ingested", INGESTED_SCHEMA, before=batch_id)
+            .where(F.col("pass") == "first")
+            .join(late.select("folder", "name").distinct(), ["folder", "name"], "left_semi")
+            .groupBy("folder", "name")
+            .agg(F.max(F.struct("mtime", "event_id")).alias("_version"))
+        )
+        return (
+            _latest_versions(late)
+            .join(ingested, ["folder", "name"], "left")
+            .where(F.col("_version").isNull() | (F.struct("mtime", "event_id") > F.col("_version")))
+            .drop("_version")
+            .join(all_workunits.select("folder", "workunit_id"), "folder")
+            .withColumn("pass", F.lit("first"))
+        )
+
     def _later_pass(
         self, events: DataFrame, ready: DataFrame, first: DataFrame, all_workunits: DataFrame, batch_id: int
     ) -> DataFrame:
@@ -167,7 +200,7 @@ class InstrumentRunIngest:
             .select(*[F.col(f"_e.{c}").alias(c) for c in EVENT_FIELDS])
         )
         keys = ["container_id", "checksum"]
-        ingested_before = self.ledger.read("ingested", INGESTED_SCHEMA, before=batch_id).select(*keys)
+        ingested_before = self.ledger.read("ingested", INGESTED_SCHEMA, before=batch_id).select("event_id", *keys)
         # A first pass happens at its folder's ready time.
         first_pass_at = (
             first.where(F.col("checksum").isNotNull())
@@ -182,7 +215,10 @@ class InstrumentRunIngest:
             .where(F.col("_fp_at").isNull() | (F.col("_fp_at") > F.col("observed_at")))
             .drop("_fp_at")
         )
-        unchecked = later.where(F.col("checksum").isNull())
+        # Without a checksum only its id tells that an event was delivered before.
+        unchecked = later.where(F.col("checksum").isNull()).join(
+            ingested_before.where(F.col("checksum").isNull()).select("event_id"), "event_id", "left_anti"
+        )
         return (
             fresh.unionByName(unchecked)
             .join(all_workunits.select("folder", "workunit_id"), "folder")
@@ -207,7 +243,11 @@ class InstrumentRunIngest:
         all_workunits = (
             self.ledger.read("workunits", WORKUNIT_SCHEMA, before=batch_id).drop("batch_id").unionByName(workunits)
         )
-        first = self._first_pass(events, newly_ready, workunits, batch_id).persist(StorageLevel.MEMORY_AND_DISK)
+        first = (
+            self._first_pass(events, newly_ready, workunits, batch_id)
+            .unionByName(self._late_first_pass(events, states, all_workunits, batch_id))
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        )
         later = self._later_pass(events, ready, first, all_workunits, batch_id)
         pending = events.join(states.where(F.col("ready_at").isNull()).select("folder"), "folder", "left_semi").withColumn(
             "bucket", folder_bucket()
@@ -250,8 +290,10 @@ class InstrumentRunIngest:
         run_until_caught_up(events.writeStream.foreachBatch(self.process_batch), f"{self.state_dir}/checkpoint")
 
     def ingested(self) -> DataFrame:
-        """Every ingested file with its workunit, pass and event."""
-        return self.ledger.read("ingested", INGESTED_SCHEMA).drop("batch_id")
+        """Every ingested file with its workunit, pass and event, without replaced versions of the first pass."""
+        files = self.ledger.read("ingested", INGESTED_SCHEMA).select(*INGESTED_COLUMNS)
+        first = F.col("pass") == "first"
+        return _latest_versions(files.where(first)).unionByName(files.where(~first))
 
     def workunits(self) -> DataFrame:
         """One workunit per ready folder: ``(workunit_id, folder, container_id, ready_at)``."""

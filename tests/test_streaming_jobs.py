@@ -174,6 +174,35 @@ def test_ingest_hand_made_feed(spark):
     assert job.pending().count() == 0
 
 
+def test_ingest_is_the_same_in_one_batch_or_several(spark):
+    run = "p7/Proteomics/X_1/u_20250601_a"
+    unchecked = _event(5, run, "f3.raw", 7, None)
+    at_ready = _event(3, run, "f2.raw", 5, "c2")
+    batches = [
+        [_event(1, run, "f1.raw", 1, "c1"), _event(2, run, ".done", 5, None)],  # ready at minute 5
+        [at_ready, _event(4, run, "f1.raw", 5, "c1b"), unchecked],  # two files of minute 5 come after the first pass
+        [_event(6, run, "f4.raw", 8, "c4"), at_ready, unchecked],  # two events delivered again
+    ]
+    held = spark.createDataFrame([], "container_id bigint, checksum string")
+
+    def ingested(feeds):
+        feed, state = tempfile.mkdtemp(prefix="labcat-feed-"), scratch_path(spark, "test-batches")
+        for rows in feeds:
+            _write_events(rows, feed)
+            job = InstrumentRunIngest(spark, state, held, 100)
+            job.run(feed)
+        return sorted((r["name"], r["checksum"], r["event_id"], r["pass"]) for r in job.ingested().collect())
+
+    several = ingested(batches)
+    assert several == [
+        ("f1.raw", "c1b", 4, "first"),
+        ("f2.raw", "c2", 3, "first"),
+        ("f3.raw", None, 5, "later"),
+        ("f4.raw", "c4", 6, "later"),
+    ]
+    assert several == ingested([[event for rows in batches for event in rows]])
+
+
 def test_register_once_retries_unchecksummed(spark):
     f = "p7/Proteomics/X_1/u_20250601_a"
     feed, state = tempfile.mkdtemp(prefix="labcat-feed-"), scratch_path(spark, "test-hand-reg")
