@@ -17,7 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-LEAF = 48
+# Points that are compared at once, by one matrix product, instead of being split further.
+LEAF = 512
 
 
 class Node:
@@ -59,11 +60,20 @@ def block_top(queries: np.ndarray, query_ids: np.ndarray, points: np.ndarray, id
     def compare(a: Node, b: Node) -> None:
         new = queries[a.rows] @ points[b.rows].T
         new[query_ids[a.rows][:, None] == ids[b.rows][None, :]] = -np.inf
-        every = np.concatenate([scores[a.rows], new], axis=1)
-        names = np.concatenate([found[a.rows], np.broadcast_to(ids[b.rows], new.shape)], axis=1)
-        best = np.lexsort((names, -every), axis=1)[:, :k]
-        scores[a.rows] = np.take_along_axis(every, best, axis=1)
-        found[a.rows] = np.take_along_axis(names, best, axis=1)
+        # Only scores that reach the k-th best, old or new, can change a query's list; ties stay in.
+        least = scores[a.rows, -1]
+        if new.shape[1] > k:
+            least = np.maximum(least, np.partition(new, -k, axis=1)[:, -k])
+        row, column = np.nonzero((new >= least[:, None]) & (new > -np.inf))
+        if not len(row):
+            return
+        row = np.concatenate([np.repeat(np.arange(len(a.rows)), k), row])
+        every = np.concatenate([scores[a.rows].ravel(), new[row[len(a.rows) * k :], column]])
+        names = np.concatenate([found[a.rows].ravel(), ids[b.rows[column]]])
+        best = np.lexsort((names, -every, row))
+        place = np.arange(len(row)) - np.searchsorted(row[best], row[best])
+        best = best[place < k]
+        scores[a.rows], found[a.rows] = every[best].reshape(-1, k), names[best].reshape(-1, k)
 
     def walk(a: Node, b: Node) -> None:
         if bound(a, b) < scores[a.rows, -1].min():
