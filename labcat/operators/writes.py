@@ -8,13 +8,15 @@ id in the order of a caller-given key, numbered without a global window.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labcat.functions.text import file_name
+from labcat.functions.timestamps import format_utc
 from labcat.operators.ordering import dense_positions
 from labcat.operators.params import latest_parameters
 
@@ -31,36 +33,51 @@ def assign_new_ids(rows: DataFrame, start_after: int, order_by: Sequence[str], n
     return numbered.withColumn(name, (F.lit(start_after) + F.col("_new_pos")).cast("bigint")).drop("_new_pos")
 
 
-def _read_versions(spark: SparkSession, path: str) -> DataFrame | None:
+def _latest_version(spark: SparkSession, path: str) -> tuple[int, str] | None:
+    """Number and folder of the newest complete version, or None."""
     try:
-        return spark.read.parquet(path)
+        versions = spark.read.parquet(f"{path}/versions")
     except AnalysisException:
         return None
+    latest = versions.orderBy(F.desc("version")).first()
+    return None if latest is None else (latest["version"], latest["folder"])
+
+
+def write_version(df: DataFrame, path: str) -> int:
+    """Write ``df`` as the next version of the table at ``path`` and return its number.
+
+    The rows go to a folder of their own; only when they are complete does
+    ``path``/versions name it, and ``read_latest`` then reads it instead of the
+    version before.  Nothing existing is removed.
+    """
+    spark = df.sparkSession
+    latest = _latest_version(spark, path)
+    version = 1 if latest is None else latest[0] + 1
+    folder = f"rows-{uuid.uuid4().hex[:16]}"
+    df.write.mode("errorifexists").parquet(f"{path}/{folder}")
+    spark.createDataFrame([(version, folder)], "version int, folder string").write.mode("append").parquet(f"{path}/versions")
+    return version
+
+
+def read_latest(spark: SparkSession, path: str) -> DataFrame:
+    """The newest version that ``write_version`` or ``upsert_by_key`` wrote to ``path``."""
+    latest = _latest_version(spark, path)
+    if latest is None:
+        raise ValueError(f"no version at {path}")
+    return spark.read.parquet(f"{path}/{latest[1]}")
 
 
 def upsert_by_key(spark: SparkSession, updates: DataFrame, keys: Sequence[str], path: str) -> int:
     """Upsert ``updates`` into the versioned table at ``path`` by ``keys``.
 
-    The table is stored as ``path/version=<n>``; the next version holds the
-    updates plus the current rows whose key is not updated.  Returns the new
-    version number.  Reading the latest version: ``read_latest(spark, path)``.
+    The next version holds the updates plus the current rows whose key is not
+    updated.  Returns its number; ``read_latest`` reads it.
     """
-    existing = _read_versions(spark, path)
-    version = 0
     nxt = updates
-    if existing is not None:
-        version = int(existing.agg(F.max("version")).first()[0])
-        current = existing.where(F.col("version") == version).drop("version")
-        kept = current.join(updates.select(*keys), list(keys), "left_anti")
+    if _latest_version(spark, path) is not None:
+        kept = read_latest(spark, path).join(updates.select(*keys), list(keys), "left_anti")
         nxt = updates.unionByName(kept, allowMissingColumns=True)
-    nxt.write.mode("errorifexists").parquet(f"{path}/version={version + 1}")
-    return version + 1
-
-
-def read_latest(spark: SparkSession, path: str) -> DataFrame:
-    existing = spark.read.parquet(path)
-    latest = existing.agg(F.max("version")).first()[0]
-    return existing.where(F.col("version") == latest).drop("version")
+    return write_version(nxt, path)
 
 
 def upsert_entities(
@@ -134,14 +151,24 @@ def merge_attribute_maps(old: DataFrame, batch: DataFrame) -> DataFrame:
     )
 
 
+def policy_outcome(policy, exists) -> Column:
+    """What an existence policy makes of a write: ``no`` fails when the row
+    exists, ``required`` when it does not, ``if_exists`` never; otherwise the
+    outcome is ``update`` or ``insert``."""
+    return (
+        F.when((policy == "no") & exists, F.lit("fail"))
+        .when((policy == "required") & ~exists, F.lit("fail"))
+        .when(exists, F.lit("update"))
+        .otherwise(F.lit("insert"))
+    )
+
+
 def register_outputs(resources: DataFrame, outputs: DataFrame) -> DataFrame:
     """Outcome of registering produced files by natural key (workunit, name).
 
     ``outputs``: ``(workunit_id, name, policy, ...)``, one row per key.  A
     current resource of the workunit whose stored file name equals ``name``
-    exists the output.  Policy ``no`` fails when it exists, ``required``
-    when it does not, ``if_exists`` never; otherwise the outcome is
-    ``update`` or ``insert``.
+    exists the output; ``policy_outcome`` decides what follows.
     """
     existing = (
         resources.select("workunit_id", file_name("relativepath").alias("name"), "id")
@@ -151,90 +178,124 @@ def register_outputs(resources: DataFrame, outputs: DataFrame) -> DataFrame:
     )
     joined = outputs.join(existing, ["workunit_id", "name"], "left")
     exists = F.col("existing_id").isNotNull()
-    outcome = (
-        F.when((F.col("policy") == "no") & exists, F.lit("fail"))
-        .when((F.col("policy") == "required") & ~exists, F.lit("fail"))
-        .when(exists, F.lit("update"))
-        .otherwise(F.lit("insert"))
-    )
-    return joined.withColumn("exists", exists).withColumn("outcome", outcome)
+    return joined.withColumn("exists", exists).withColumn("outcome", policy_outcome(F.col("policy"), exists))
 
 
-def apply_registered_outputs(resources: DataFrame, outcomes: DataFrame, now_col=None) -> DataFrame:
-    """The next resources table: updates overwrite path, checksum and size of
-    the existing resource; inserts become new resources; both are
-    ``available``.  Failed outputs change nothing."""
-    start = max_id(resources)
-    upd = outcomes.where(F.col("outcome") == "update").select(
-        F.col("existing_id").alias("id"),
-        F.col("relativepath").alias("_path"),
-        F.col("filechecksum").alias("_checksum"),
-        F.col("size").alias("_size"),
-    )
-    merged = resources.join(upd, "id", "left").select(
+LINK_KEY = ["parent_classname", "parent_id", "name"]
+
+
+def register_links(links: DataFrame, batch: DataFrame) -> DataFrame:
+    """Outcome of registering links by parent and name, with their ids.
+
+    ``batch``: ``(parent_classname, parent_id, name, url, policy)``, one row per
+    parent and name.  The lowest id of several equal links is the one that
+    exists.  Adds ``outcome`` (see ``policy_outcome``) and ``link_id``: the existing
+    id of an update, for an insert the next free one in the order of parent and
+    name, null for a failure.
+    """
+    existing = links.join(batch.select(LINK_KEY), LINK_KEY, "left_semi").groupBy(LINK_KEY).agg(F.min("id").alias("link_id"))
+    exists = F.col("link_id").isNotNull()
+    judged = batch.join(existing, LINK_KEY, "left").withColumn("outcome", policy_outcome(F.col("policy"), exists))
+    known = judged.where("outcome <> 'insert'").withColumn("link_id", F.expr("IF(outcome = 'update', link_id, NULL)"))
+    new = assign_new_ids(judged.where("outcome = 'insert'").drop("link_id"), max_id(links), LINK_KEY, "link_id")
+    return known.unionByName(new)
+
+
+def apply_links(links: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The next links table: updates get the new URL, inserts become rows, failures change nothing."""
+    urls = outcomes.where("outcome = 'update'").select(F.col("link_id").alias("id"), F.col("url").alias("_url"))
+    updated = _rows_like(links, links.join(urls, "id", "left"), url=F.coalesce("_url", "url"))
+    return updated.unionByName(_rows_like(links, outcomes.where("outcome = 'insert'"), id=F.col("link_id")))
+
+
+def _rows_like(table: DataFrame, rows: DataFrame, **values) -> DataFrame:
+    """``rows`` with the columns of ``table``: from ``values``, else by name, else null."""
+    return rows.select(
         *[
-            (
-                F.coalesce(F.col({"relativepath": "_path", "filechecksum": "_checksum", "size": "_size"}[c]), F.col(c))
-                if c in ("relativepath", "filechecksum", "size")
-                else F.when(F.col("_path").isNotNull(), F.lit("available")).otherwise(F.col("status"))
-                if c == "status"
-                else F.col(c)
-            ).alias(c)
-            for c in resources.columns
+            values.get(f.name, F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+            for f in table.schema
         ]
     )
-    ins = assign_new_ids(outcomes.where(F.col("outcome") == "insert"), start, ["workunit_id", "name"])
-    new_rows = ins.select(
-        *[
-            (
-                F.col(c)
-                if c in ("id", "name", "relativepath", "filechecksum", "size", "workunit_id")
-                else F.lit("available")
-                if c == "status"
-                else F.lit(None).cast(resources.schema[c].dataType)
-            ).alias(c)
-            for c in resources.columns
-        ]
+
+
+def apply_registered_outputs(
+    resources: DataFrame, outcomes: DataFrame, workunits: DataFrame, applications: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The next resources table and the outputs that failed, with a ``reason``.
+
+    Updates overwrite path, checksum and size of the existing resource; inserts
+    become new resources in the container of their workunit, on the storage of
+    its application.  Both are ``available``.  Reasons: ``exists`` and
+    ``missing`` (the policy forbids it), ``unknown_workunit`` (an insert whose
+    workunit or application is not in the catalog).
+    """
+    upd = outcomes.where(F.col("outcome") == "update").select(
+        F.col("existing_id").alias("id"), F.struct("relativepath", "filechecksum", "size").alias("_new")
     )
-    return merged.unionByName(new_rows)
+    changed = {c: F.when(F.col("_new").isNotNull(), F.coalesce(F.col(f"_new.{c}"), F.col(c))).otherwise(F.col(c))
+               for c in ("relativepath", "filechecksum", "size")}
+    changed["status"] = F.when(F.col("_new").isNotNull(), F.lit("available")).otherwise(F.col("status"))
+    merged = _rows_like(resources, resources.join(upd, "id", "left"), **changed)
 
+    owners = workunits.select(F.col("id").alias("workunit_id"), "container_id", "application_id").join(
+        applications.select(F.col("id").alias("application_id"), "storage_id"), "application_id"
+    )
+    inserts = outcomes.where(F.col("outcome") == "insert").join(owners, "workunit_id", "left")
+    known = F.col("storage_id").isNotNull()
+    created = assign_new_ids(inserts.where(known), max_id(resources), ["workunit_id", "name"])
+    new_rows = _rows_like(resources, created, status=F.lit("available"), created=F.current_timestamp())
+    refused = outcomes.where(F.col("outcome") == "fail").select(
+        "workunit_id", "name", F.when(F.col("exists"), F.lit("exists")).otherwise(F.lit("missing")).alias("reason")
+    )
+    orphans = inserts.where(~known).select("workunit_id", "name", F.lit("unknown_workunit").alias("reason"))
+    return merged.unionByName(new_rows), refused.unionByName(orphans)
+
+
+def apply_checksum_registrations(
+    resources: DataFrame,
+    workunits: DataFrame,
+    containers: DataFrame,
+    actions: DataFrame,
+    application_id: int,
+    storage_id: int,
+    shared_container_id: int,
+    created_by: str,
+) -> tuple[DataFrame, DataFrame]:
+    """The next resources and workunits tables for checksum registrations.
 
-def apply_checksum_registrations(resources: DataFrame, actions: DataFrame, out_dir: str) -> None:
-    """Write the next resources table for checksum registrations: matched
-    resources get a description naming the registered file; each new file
-    becomes a resource with a new id."""
-    start = max_id(resources)
+    Matched resources get a description that names the registered file.  Each
+    new checksum gets one workunit of ``application_id`` with one resource on
+    ``storage_id``, named after its first file by folder and name; files outside
+    a container's folder go to ``shared_container_id``.
+    """
     matched = actions.where(F.col("action") == "update_description").groupBy(F.col("resource_id").alias("id")).agg(
         F.min(F.concat_ws("/", "folder", "name")).alias("_registered")
     )
-    updated = resources.join(matched, "id", "left").select(
-        *[
-            (F.coalesce(F.concat(F.lit("registered from "), F.col("_registered")), F.col(c)) if c == "description" else F.col(c)).alias(c)
-            for c in resources.columns
-        ]
+    description = F.coalesce(F.concat(F.lit("registered from "), F.col("_registered")), F.col("description"))
+    updated = _rows_like(resources, resources.join(matched, "id", "left"), description=description)
+
+    first = (
+        actions.where(F.col("action") == "create")
+        .groupBy("checksum")
+        .agg(F.min(F.struct("folder", "name", "container_id")).alias("f"))
+        .select(
+            F.col("checksum").alias("filechecksum"), "f.name", F.concat_ws("/", "f.folder", "f.name").alias("relativepath"),
+            F.coalesce("f.container_id", F.lit(shared_container_id)).alias("container_id"),
+        )
     )
-    created = assign_new_ids(actions.where(F.col("action") == "create"), start, ["folder", "name", "checksum"])
-    new_rows = created.select(
-        *[
-            (
-                F.col("id")
-                if c == "id"
-                else F.col("name")
-                if c == "name"
-                else F.concat_ws("/", "folder", "name")
-                if c == "relativepath"
-                else F.col("checksum")
-                if c == "filechecksum"
-                else F.col("container_id")
-                if c == "container_id"
-                else F.lit("available")
-                if c == "status"
-                else F.lit(None).cast(resources.schema[c].dataType)
-            ).alias(c)
-            for c in resources.columns
-        ]
+    last_workunit, last_resource = max_id(workunits), max_id(resources)
+    created = assign_new_ids(first, last_workunit, ["filechecksum"], "workunit_id")
+    new_resources = _rows_like(
+        resources, created, id=F.col("workunit_id") - last_workunit + last_resource, storage_id=F.lit(storage_id),
+        status=F.lit("available"), created=F.current_timestamp(),
+    )
+    classes = containers.select(F.col("id").alias("container_id"), F.col("classname").alias("container_classname"))
+    new_workunits = _rows_like(
+        workunits, created.join(classes, "container_id", "left"), id=F.col("workunit_id"), status=F.lit("available"),
+        created=format_utc(F.current_timestamp()), createdby=F.lit(created_by), modified=F.current_timestamp(),
+        container_classname=F.coalesce("container_classname", F.lit("project")), application_id=F.lit(application_id),
     )
-    updated.unionByName(new_rows).write.mode("errorifexists").parquet(out_dir)
+    return updated.unionByName(new_resources), workunits.unionByName(new_workunits)
 
 
 # Scalar workunit fields compared by ``diff_workunits``.

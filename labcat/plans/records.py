@@ -134,6 +134,13 @@ def attribute_map(entries) -> F.Column:
     )
 
 
+def attribute_list(attributes) -> F.Column:
+    """A map of attributes as the name-value list that samples store."""
+    return F.transform(
+        F.map_entries(attributes), lambda e: F.struct(e.getField("key").alias("name"), e.getField("value").alias("value"))
+    )
+
+
 def attribute_maps(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each sample's custom attributes as a map; ``missing`` flags samples
     without the field."""

@@ -530,10 +530,14 @@ UNION SELECT a.workunit_id, a.target, 'nested' FROM pt a JOIN pt b
 """
 
 
-def resolve_input_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
+def resolve_input_manifest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each workunit's staging manifest: target file name, source host and
     path, checksum, and whether the row conflicts (same target twice in the
-    workunit, ``.``, absolute, ``:``, or an unknown resource)."""
+    workunit, ``.``, absolute, ``:``, or an unknown resource).
+
+    Only manifests without any conflict may be staged: ``out_dir``/accepted
+    holds these, ``out_dir``/rejected all rows of the others.
+    """
     cat = Catalog(spark, base_dir)
     inputs = relations.distinct_inputs(cat.workunits)
     located = paths.with_resource_paths(
@@ -559,10 +563,17 @@ def resolve_input_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
         | F.col("target").startswith("/")
         | F.col("target").contains(":")
     )
-    return rows.select(
+    manifest = rows.select(
         "workunit_id", "resource_id", "target", "host", "source_path", "checksum",
         F.coalesce(conflict, F.lit(False)).alias("conflict"),
     )
+    out_dir = out_dir or scratch_path(spark, "input-manifests")
+    manifest.write.mode("errorifexists").parquet(f"{out_dir}/all")
+    manifest = spark.read.parquet(f"{out_dir}/all")
+    rejected = manifest.where("conflict").select("workunit_id").distinct()
+    manifest.join(rejected, "workunit_id", "left_anti").write.mode("errorifexists").parquet(f"{out_dir}/accepted")
+    manifest.join(rejected, "workunit_id", "left_semi").write.mode("errorifexists").parquet(f"{out_dir}/rejected")
+    return manifest
 
 
 RESOLVE_INPUT_MANIFEST_SQL = """
@@ -581,9 +592,3 @@ SELECT workunit_id, resource_id, target, host, source_path, checksum,
            OR target = '.' OR starts_with(target, '/') OR contains(target, ':'), false) AS conflict
 FROM m
 """
-
-
-def accepted_manifests(manifest: DataFrame) -> DataFrame:
-    """Manifest rows of workunits without any conflict: only these are staged."""
-    bad = manifest.where("conflict").select("workunit_id").distinct()
-    return manifest.join(bad, "workunit_id", "left_anti")

@@ -51,11 +51,9 @@ def register_paths_once(spark: SparkSession, base_dir: str, state_dir: str | Non
 
 
 REGISTER_PATHS_ONCE_SQL = """
-SELECT folder || '/' || name AS path, min(event_id) AS first_event_id,
-       arg_min(checksum, event_id) AS checksum, arg_min(size, event_id) AS size,
-       arg_min(observed_at, event_id) AS registered_at
+SELECT folder || '/' || name AS path, event_id AS first_event_id, checksum, size, observed_at AS registered_at
 FROM file_events WHERE ends_with(name, '.raw') AND checksum IS NOT NULL
-GROUP BY 1
+QUALIFY row_number() OVER (PARTITION BY folder || '/' || name ORDER BY observed_at, event_id) = 1
 """
 
 

@@ -22,29 +22,28 @@ def dispatch_resource_tasks(
     suffix: str = RAW_SUFFIX,
     strategy: tasks.Strategy | None = None,
     out_dir: str | None = None,
+    errors_dir: str | None = None,
 ) -> DataFrame:
     """Each workunit's input files with ``suffix``, assigned to tasks by
     ``strategy`` (default: all in ``work``) and written as one folder per
     workunit and task under ``out_dir``; returns the task rows
-    ``(workunit_id, resource_id, filename, relativepath, task)``, the same
-    rows the folders hold (recomputed rather than listed back, since there
-    is one folder per workunit)."""
-    cat = Catalog(spark, base_dir)
-    inputs = tasks.suffix_inputs(cat.workunits, cat.resources, suffix)
-    assigned, _ = tasks.assign_tasks(inputs, strategy)
-    out_dir = out_dir or scratch_path(spark, "tasks")
-    tasks.write_tasks(assigned, out_dir)
-    return assigned.select("workunit_id", "resource_id", "filename", "relativepath", "task")
-
+    ``(workunit_id, resource_id, filename, relativepath, task)``.
 
-def dispatch_errors(spark: SparkSession, base_dir: str, suffix: str = RAW_SUFFIX, strategy=None) -> DataFrame:
-    """Workunits without any task (``no_resources``) and inputs whose task
-    name is not made of word characters (``invalid_task_name``)."""
+    ``errors_dir`` gets ``(workunit_id, reason)``: workunits without any task
+    (``no_resources``) and those with a task name that is not made of word
+    characters (``invalid_task_name``).
+    """
     cat = Catalog(spark, base_dir)
-    assigned, rejects = tasks.assign_tasks(tasks.suffix_inputs(cat.workunits, cat.resources, suffix), strategy)
-    empty = tasks.workunits_without_tasks(cat.workunits, assigned)
-    bad = rejects.select("workunit_id", "reason").distinct()
-    return empty.unionByName(bad)
+    # The inputs are joined once; tasks, errors and the result all read this copy.
+    joined = scratch_path(spark, "task-inputs")
+    tasks.suffix_inputs(cat.workunits, cat.resources, suffix).write.parquet(joined)
+    assigned, rejects = tasks.assign_tasks(spark.read.parquet(joined), strategy)
+    tasks.write_tasks(assigned, out_dir or scratch_path(spark, "tasks"))
+    errors = tasks.workunits_without_tasks(cat.workunits, assigned).unionByName(
+        rejects.select("workunit_id", "reason").distinct()
+    )
+    errors.write.mode("errorifexists").parquet(errors_dir or scratch_path(spark, "task-errors"))
+    return assigned.select("workunit_id", "resource_id", "filename", "relativepath", "task")
 
 
 DISPATCH_RESOURCE_TASKS_SQL = f"""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from labcat.catalog import Catalog
 from labcat.functions.text import norm_status, normalize_sequence
 from labcat.functions.timestamps import epoch_seconds, format_utc, parse_catalog_time, within_last_days
-from labcat.operators import filters, ordering, params, workunits as wu_ops
+from labcat.operators import filters, ordering, params, workunits as wu_ops, writes
 from labcat.plans.sqlparts import norm_status_sql, parse_time_sql, safe_name_sql
 from labcat.session import scratch_path
 
@@ -201,15 +201,14 @@ def load_workunits(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     """Validate exported workunit records and write a typed table plus a
     quarantine of rejected rows (``out_dir``/typed, ``out_dir``/quarantine).
 
-    ``out_dir`` must not exist yet (default: a fresh folder under the
-    checkpoint folder); nothing existing is replaced.  Returns the typed
-    table as written.
+    A run with the same ``out_dir`` replaces both tables by a next version;
+    ``writes.read_latest`` reads them.  Returns the typed table as written.
     """
     typed, quarantine = wu_ops.validate_workunits(Catalog(spark, base_dir).workunits)
     out_dir = out_dir or scratch_path(spark, "workunits-loaded")
-    typed.write.mode("errorifexists").parquet(f"{out_dir}/typed")
-    quarantine.write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
-    return spark.read.parquet(f"{out_dir}/typed")
+    writes.write_version(quarantine, f"{out_dir}/quarantine")
+    writes.write_version(typed, f"{out_dir}/typed")
+    return writes.read_latest(spark, f"{out_dir}/typed")
 
 
 LOAD_WORKUNITS_SQL = f"""

@@ -2,7 +2,7 @@
 
 A path (``folder/name``) is registrable when its name has the chosen suffix
 (case-sensitive) and its event carries a checksum.  The first registrable
-event of a path (lowest ``event_id``) registers it with that event's
+event of a path (by arrival, then ``event_id``) registers it with that event's
 checksum, size and arrival time; later or redelivered events never add or
 change a row, across restarts too.
 
@@ -47,7 +47,7 @@ class PathRegistry:
         first = (
             parsed.where(F.col("checksum").isNotNull())
             .groupBy("path")
-            .agg(F.min_by(F.struct("event_id", "checksum", "size", "observed_at"), F.col("event_id")).alias("_e"))
+            .agg(F.min_by(F.struct("event_id", "checksum", "size", "observed_at"), F.struct("observed_at", "event_id")).alias("_e"))
         )
         known = self.ledger.read("registered", REGISTERED_SCHEMA, before=batch_id).select("path")
         new = first.join(known, "path", "left_anti").select(

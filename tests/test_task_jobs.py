@@ -71,7 +71,9 @@ def test_strategy_and_task_name_check(spark, sf_small):
     assert ok.where(F.col("task") != "even").count() == 0
     assert bad.where(F.col("task") != "odd one").count() == 0
     assert ok.count() + bad.count() == inputs.count()
-    assert TJ.dispatch_errors(spark, sf_small).where("reason = 'no_resources'").count() == (
+    errors_dir = scratch_path(spark, "errors")
+    TJ.dispatch_resource_tasks(spark, sf_small, errors_dir=errors_dir)
+    assert spark.read.parquet(errors_dir).where("reason = 'no_resources'").count() == (
         cat.workunits.count() - inputs.select("workunit_id").distinct().count()
     )
 
