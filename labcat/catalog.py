@@ -25,6 +25,8 @@ ENTITY_TABLES = (
     "file_events",
     "job_queue",
     "entity_links",
+    "multiplex_kits",
+    "creation_requests",
 )
 
 

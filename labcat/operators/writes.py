@@ -366,18 +366,21 @@ DELETED_MESSAGE = r"(?U)^\w+ (\d+) removed successfully\."
 
 
 def split_write_reports(
-    reports: DataFrame, message_col: str = "deletionreport", error_col: str = "errorreport"
+    reports: DataFrame, message_col: str = "deletionreport", error_col: str = "errorreport", saved_col: str | None = None
 ) -> DataFrame:
     """Classify write reports: a non-empty ``error_col`` is an ``error``;
     otherwise a message saying an entity was removed is a ``success`` with
-    its ``deleted_id``, and any other message is an ``error``.  Adds
+    its ``deleted_id``, so is a report with an id in ``saved_col``, and
+    anything else is an ``error``.  Adds
     ``outcome``, ``deleted_id`` and ``error`` (the error text)."""
     has_error = F.coalesce(F.col(error_col) != "", F.lit(False))
     id_text = F.regexp_extract(F.coalesce(F.col(message_col), F.lit("")), DELETED_MESSAGE, 1)
     deleted = F.when(~has_error & (id_text != ""), id_text.try_cast("bigint"))
+    saved = F.lit(False) if saved_col is None else F.col(saved_col).isNotNull()
+    done = ~has_error & (deleted.isNotNull() | saved)
     return reports.select(
         "*",
-        F.when(deleted.isNotNull(), F.lit("success")).otherwise(F.lit("error")).alias("outcome"),
+        F.when(done, F.lit("success")).otherwise(F.lit("error")).alias("outcome"),
         deleted.alias("deleted_id"),
-        F.when(has_error, F.col(error_col)).when(deleted.isNull(), F.col(message_col)).alias("error"),
+        F.when(has_error, F.col(error_col)).when(~done, F.col(message_col)).alias("error"),
     )

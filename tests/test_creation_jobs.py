@@ -5,7 +5,11 @@ from __future__ import annotations
 
 import base64
 
+import pytest
+
 from labcat.operators import creation, kits, writes
+from labcat.plans import requests
+from tests.compare import assert_same
 
 REQUEST_SCHEMA = (
     "request_id bigint, container_id bigint, application_id bigint, workunit_name string, description string, "
@@ -68,17 +72,21 @@ def test_workflow_steps_found_or_created_once(spark):
 
 
 def test_enabled_barcodes_keep_list_order(spark):
-    kit = spark.createDataFrame([(1, [("multiplexid", 30), ("multiplexid", 10), ("multiplexid", 20), ("multiplexid", 99)])],
-                                "id bigint, multiplexid array<struct<classname:string,id:bigint>>")
-    members = spark.createDataFrame(
-        [(10, "A", "ACGT", "TGCA", "ACGT", "true", "i7"), (20, "B", "GGAA", "AAGG", "TTCC", "True", "i7"),
-         (30, "C", "TTTT", "TTTT", "AAAA", "true", "i5")],
-        "id bigint, name string, sequence string, reversesequence string, reversecomplementsequence string, enabled string, type string",
-    )
-    got = [(r["pos"], r["name"]) for r in kits.enabled_barcodes(kit, members).orderBy("pos").collect()]
+    members = [(30, "C", "TTTT", "TTTT", "AAAA", "i5", "true"), (10, "A", "ACGT", "TGCA", "ACGT", "i7", "true"),
+               (20, "B", "GGAA", "AAGG", "TTCC", "i7", "True"), (99, *[None] * 6)]
+    fields = "id:bigint,name:string,sequence:string,reversesequence:string,reversecomplementsequence:string,type:string,enabled:string"
+    kit = spark.createDataFrame([(1, members), (2, None)], f"id bigint, multiplexid array<struct<{fields}>>")
+    got = [(r["pos"], r["name"]) for r in kits.enabled_barcodes(kit).orderBy("pos").collect()]
     assert got == [(1, "C"), (2, "A")]
 
 
+@pytest.mark.parametrize("folder", ["sf_mid", "sf_odd"])
+def test_kits_and_reports_match_reference_sql(spark, request, folder):
+    base = request.getfixturevalue(folder)
+    assert_same(requests.enabled_barcodes(spark, base), base, requests.ENABLED_BARCODES_SQL)
+    assert_same(requests.write_report_outcomes(spark, base), base, requests.WRITE_REPORT_OUTCOMES_SQL)
+
+
 def test_split_write_reports(spark):
     reports = spark.createDataFrame(
         [(1, None, "Workunit 11 removed successfully."), (2, "locked", "Workunit 12 removed successfully."),
