@@ -16,6 +16,9 @@ from labcat.llm.hashing import mix, split_words, text_slices, window_hashes, wor
 
 # Buckets up to this size have all their remaining pairs compared at once.
 SMALL_BUCKET = 16
+# Larger buckets are cut into blocks of about so many shingles; a document counts as LEAST_WEIGHT of them at least.
+BLOCK_WEIGHT = 1 << 21
+LEAST_WEIGHT = 1 << 12
 
 
 def shingle_sets(texts: list[bytes | None], ngram: int) -> list[np.ndarray]:
@@ -101,12 +104,77 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def finer_pair(one: Column, two: Column) -> Column:
-    """Which pairs of buckets make a finer one: a quarter, the same for all documents.
-
-    Documents at the limit share about ten buckets, so some of their pairs are among them.
+def shared_counts(left: list[np.ndarray], right: list[np.ndarray], columns: int = 4096) -> np.ndarray:
+    """How many shingles each set of ``left`` has in common with each of ``right``."""
+    flat = [np.concatenate(sets) for sets in (left, right)]
+    common = np.intersect1d(*flat)
+    entries = []
+    for values, sets in zip(flat, (left, right), strict=True):
+        rows = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+        known = np.isin(values, common)
+        places = np.searchsorted(common, values[known])
+        order = np.argsort(places, kind="stable")
+        entries.append((places[order], rows[known][order], len(sets)))
+    counts = np.zeros((len(left), len(right)), dtype=np.int64)
+    for start in range(0, len(common), columns):
+        held = []
+        for places, rows, size in entries:
+            a, b = np.searchsorted(places, [start, start + columns])
+            matrix = np.zeros((size, min(columns, len(common) - start)), dtype=np.float32)
+            matrix[rows[a:b], places[a:b] - start] = 1
+            held.append(matrix)
+        counts += (held[0] @ held[1].T).astype(np.int64)
+    return counts
+
+
+def joining_links(left: pd.DataFrame, right: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """Links (a, b) between two blocks that tie all parts together which any of their pairs ties."""
+    sizes = [np.array([len(s) for s in side["shingles"]]) for side in (left, right)]
+    shared = shared_counts(list(left["shingles"]), list(right["shingles"]))
+    close = 100 * shared >= percent * (sizes[0][:, None] + sizes[1] - shared)
+    parts = pd.factorize(pd.concat([left["part"], right["part"]]))[0]
+    of_left, of_right = parts[: len(left)], parts[len(left) :]
+    pairs = []
+    for row in range(len(left)):
+        others = np.flatnonzero(close[row] & (of_right != of_left[row]))
+        joined, first = np.unique(of_right[others], return_index=True)
+        pairs.extend((row, other) for other in others[first])
+        parts[np.isin(parts, joined)] = of_left[row]
+    rows, others = np.array(pairs, dtype=np.int64).reshape(-1, 2).T
+    return pd.DataFrame({"a": left["doc_id"].array[rows], "b": right["doc_id"].array[others]})
+
+
+def compared_blocks(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Confirmed links between the parts of large buckets: ``members`` has (bucket, doc_id, part).
+
+    Each bucket is cut into blocks, and a task holds two of them against each
+    other.  The largest part of a bucket has blocks of its own, which needn't
+    meet one another.
     """
-    return F.pmod(F.xxhash64(one, two), F.lit(4)) == 0
+    weights = sets.select("doc_id", F.greatest(F.size("shingles"), F.lit(LEAST_WEIGHT)).cast("long").alias("weight"))
+    parts = members.join(weights, "doc_id").groupBy("bucket", "part").agg(F.sum("weight").alias("weight"))
+    blocks = parts.groupBy("bucket").agg(
+        F.max_by("part", F.struct("weight", "part")).alias("main"),
+        F.ceil(F.max("weight") / BLOCK_WEIGHT).alias("of_main"),
+        F.ceil((F.sum("weight") - F.max("weight")) / BLOCK_WEIGHT).alias("of_rest"),
+    )
+    number, in_main = F.xxhash64("doc_id"), F.col("part") == F.col("main")
+    block = F.when(in_main, F.pmod(number, "of_main")).otherwise(F.col("of_main") + F.pmod(number, "of_rest"))
+    meets = F.sequence(F.when(in_main, F.col("of_main")).otherwise(0), F.col("of_main") + F.col("of_rest") - 1)
+    placed = (
+        members.join(blocks, "bucket")
+        .select("bucket", "doc_id", "part", block.alias("block"), F.explode(meets).alias("other"))
+        .select("bucket", "doc_id", "part", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    )
+
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        left, right = (group[group["block"] == group[side].iloc[0]] for side in ("low", "high"))
+        if left.empty or right.empty or group["part"].nunique() == 1:
+            return pd.DataFrame({"a": group["doc_id"].iloc[:0], "b": group["doc_id"].iloc[:0]})
+        return joining_links(left, right, percent)
+
+    id_type = members.schema["doc_id"].dataType.simpleString()
+    return placed.join(sets, "doc_id").groupBy("bucket", "low", "high").applyInPandas(compare, f"a {id_type}, b {id_type}")
 
 
 def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -115,8 +183,7 @@ def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     First each document is compared with the busiest member of its buckets, the
     one that meets most others: in a group of edited copies that is the text
     they were made from.  Buckets that still hold several components then have
-    their open pairs compared, all of them in small buckets; in large ones each
-    document meets the busiest members of finer buckets, made of two bands.
+    all their open pairs compared: one by one in small buckets, by blocks in large ones.
     """
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size"))
     busy = written(
@@ -144,15 +211,8 @@ def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     few = open_buckets.where(F.col("size") <= SMALL_BUCKET)
     other = few.select("bucket", F.col("doc_id").alias("b"), F.col("part").alias("part_b"))
     near = few.join(other, "bucket").where("part <> part_b AND doc_id < b").select(F.col("doc_id").alias("a"), "b")
-    many = open_buckets.where(F.col("size") > SMALL_BUCKET)
-    keys = many.groupBy("doc_id").agg(F.array_sort(F.collect_set("bucket")).alias("own"))
-    finer = (
-        keys.select("doc_id", F.explode("own").alias("one"), "own")
-        .select("doc_id", F.explode(F.filter("own", lambda k: (k > F.col("one")) & finer_pair(F.col("one"), k))).alias("two"), "one")
-        .select("doc_id", F.xxhash64("one", "two").alias("bucket"))
-    )
-    more = confirmed(near.union(hubs(finer, 3)).distinct(), sets, percent)
-    return links.union(more)
+    many = open_buckets.where(F.col("size") > SMALL_BUCKET).select("bucket", "doc_id", "part")
+    return links.union(confirmed(near.distinct(), sets, percent)).union(compared_blocks(many, sets, percent))
 
 
 def near_duplicates(

@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 
+from labcat.llm import near_duplicates as near
 from labcat.llm.byte_dedup import remove_repeated_bytes
 from labcat.llm.components import connected_components
 from labcat.llm.near_duplicates import near_duplicates
@@ -96,6 +97,30 @@ def test_near_duplicates_match_brute_force(spark):
     assert all(r.n_shingles == len(sets[i]) and r.kept == (group[i] == i) for i, r in got.items())
 
 
+def test_near_duplicates_of_a_filled_in_template(spark, monkeypatch):
+    """Made-up texts from one template, none of which is close to all others."""
+    rng = random.Random(11)
+    template = words(rng, 100)
+    rows = []
+    for number in range(500):
+        own = list(template)
+        for place in rng.sample(range(100), 2):
+            own[place] = f"new{rng.randrange(10**6)}"
+        rows.append((number, " ".join(own), "x", 1))
+    sets = [{tuple(t.split()[s : s + 3]) for s in range(98)} for _, t, *_ in rows]
+    group = list(range(len(rows)))
+    for a, one in enumerate(sets):
+        for b in range(a):
+            if group[a] != group[b] and 100 * len(one & sets[b]) >= 85 * len(one | sets[b]):
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    for block_weight in (near.BLOCK_WEIGHT, 40 * near.LEAST_WEIGHT):
+        monkeypatch.setattr(near, "BLOCK_WEIGHT", block_weight)
+        got = {r.doc_id: r.component_id for r in near_duplicates(docs, ngram=3, percent=85).collect()}
+        assert got == dict(enumerate(group))
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 99), (7, 7), (None, 3)], "a long, b long")
     found = {r.node: r.component for r in connected_components(links).collect()}
