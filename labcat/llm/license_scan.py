@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,6 +26,7 @@ NOTICES = {
 }
 
 IGNORED = b""".,;:!?'"()[]<>*#/-"""
+FILTER_BITS = 20
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
 
@@ -34,27 +36,53 @@ def plain_words(text: bytes | None) -> list[bytes]:
 
 
 class TemplateIndex:
-    """Fingerprints of all templates: which template and place each one comes from."""
+    """Fingerprints of all templates: which template and place each one comes from.
 
-    def __init__(self, templates: dict[str, str], ngram: int, window: int):
-        self.ngram = ngram
+    Lost and added words cut a match into stretches.  Where the longest is sure to
+    hold ``ngram`` words, runs of that length are winnowed with a window that it
+    also holds.  Shorter templates are found by single words, one more than may be
+    lost; long ones are taken, as they are rarer.
+    """
+
+    def __init__(self, templates: dict[str, str], ngram: int, window: int, band: int, percent: int):
         self.names = list(templates)
         self.words = [plain_words(text.encode()) for text in templates.values()]
-        self.places: dict[int, list[tuple[int, int]]] = {}
+        self.least: list[int] = []
+        self.places: dict[int, dict[int, list[tuple[int, int]]]] = {1: {}, ngram: {}}
         for number, words in enumerate(self.words):
-            hashes = window_hashes(word_hashes([words])[0], ngram)
-            for start in range(max(1, len(hashes) - window + 1) if len(hashes) else 0):
-                place = start + int(np.argmin(hashes[start : start + window]))
-                if (number, place) not in self.places.setdefault(int(hashes[place]), []):
-                    self.places[int(hashes[place])].append((number, place))
-        self.known = np.array(sorted(self.places), dtype=np.uint64)
-        self.filter = np.zeros(1 << 16, dtype=bool)
-        self.filter[self.known >> np.uint64(48)] = True
-
-    def seeds(self, hashes: np.ndarray, valid: np.ndarray) -> np.ndarray:
-        """Places in a batch whose words carry a fingerprint of some template."""
-        likely = np.flatnonzero(self.filter[hashes >> np.uint64(48)] & valid)
-        return likely[np.isin(hashes[likely], self.known)]
+            lost = len(words) * (100 - percent) // 100
+            stretch = -(-(len(words) - lost) // (lost + band + 1))
+            length = ngram if stretch >= ngram else 1
+            hashes = window_hashes(word_hashes([words])[0], length)
+            if length == 1:
+                chosen = set(sorted(range(len(words)), key=lambda place: -len(words[place]))[: lost + 1])
+            else:
+                width = min(window, stretch - ngram + 1)
+                chosen = {start + int(np.argmin(hashes[start : start + width])) for start in range(len(hashes) - width + 1)}
+            for place in chosen:
+                self.places[length].setdefault(int(hashes[place]), []).append((number, place))
+            # A lost word spoils the runs that hold it, an added one those that it parts.
+            self.least.append(max(1, len(chosen) - length * lost - (length - 1) * band))
+        self.known = {length: np.array(sorted(places), dtype=np.uint64) for length, places in self.places.items()}
+        self.filters = {length: np.zeros(1 << FILTER_BITS, dtype=bool) for length in self.places}
+        for length, known in self.known.items():
+            self.filters[length][known >> np.uint64(64 - FILTER_BITS)] = True
+
+    def seeds(self, hashes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, list[tuple[int, int]]]]:
+        """Places in a batch whose words carry a fingerprint, with the templates and places it comes from."""
+        for length, places in self.places.items():
+            runs = window_hashes(hashes, length)
+            likely = np.flatnonzero(self.filters[length][runs >> np.uint64(64 - FILTER_BITS)] & inside(bounds, length))
+            for place in likely[np.isin(runs[likely], self.known[length])]:
+                yield int(place), places[int(runs[place])]
+
+    def starts(self, seeds: list[tuple[int, int]], band: int) -> Iterator[tuple[int, int]]:
+        """The (template, start) around which as many seeds lie as a match has at least."""
+        seeds = sorted(seeds)
+        for template, start in sorted(set(seeds)):
+            near = bisect_right(seeds, (template, start + band)) - bisect_left(seeds, (template, start - band))
+            if near >= self.least[template]:
+                yield template, start
 
     def align(self, words: list[bytes], template: int, start: int, band: int) -> tuple[int, int, int]:
         """Most template words in order near ``start``, with the first and last word they match.
@@ -97,12 +125,11 @@ def scan_licenses(
     the one with most matched words is reported, then the one with the larger
     share.  Null and empty texts hold none; rows may repeat; other columns are ignored.
     """
-    index = TemplateIndex(templates or NOTICES, ngram, window)
+    index = TemplateIndex(templates or NOTICES, ngram, window, band, percent)
 
-    def places(text: bytes, seeds: list[tuple[int, int]]) -> Iterator[tuple[str, int, int, int, int]]:
-        words = plain_words(text)
+    def places(text: bytes, words: list[bytes], seeds: list[tuple[int, int]]) -> Iterator[tuple[str, int, int, int, int]]:
         found = set()
-        for template, start in sorted(set(seeds)):
+        for template, start in index.starts(seeds, band):
             count, first, last = index.align(words, template, start, band)
             total = len(index.words[template])
             if 100 * count >= percent * total:
@@ -120,14 +147,13 @@ def scan_licenses(
         for batch in batches:
             for part in text_slices(batch["text"]):
                 ids, texts = batch["doc_id"].iloc[part].tolist(), batch["text"].iloc[part].tolist()
-                hashes, bounds = word_hashes([plain_words(text) for text in texts])
-                runs = window_hashes(hashes, ngram)
+                words = [plain_words(text) for text in texts]
+                hashes, bounds = word_hashes(words)
                 seeds: dict[int, list[tuple[int, int]]] = {}
-                for place in index.seeds(runs, inside(bounds, ngram)):
+                for place, sources in index.seeds(hashes, bounds):
                     row = int(np.searchsorted(bounds, place, "right")) - 1
-                    starts = [(n, int(place - bounds[row]) - at) for n, at in index.places[int(runs[place])]]
-                    seeds.setdefault(row, []).extend(starts)
-                rows = [(ids[row], *hit) for row, own in seeds.items() for hit in places(texts[row], own)]
+                    seeds.setdefault(row, []).extend((n, place - int(bounds[row]) - at) for n, at in sources)
+                rows = [(ids[row], *hit) for row, own in seeds.items() for hit in places(texts[row], words[row], own)]
                 yield pd.DataFrame(rows, columns=["doc_id", "license", "n_matched", "n_words", "start", "end"])
 
     picked = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
