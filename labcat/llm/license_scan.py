@@ -1,4 +1,4 @@
-"""Licence notices in text: winnowed fingerprints find them, alignment measures them."""
+"""Licence notices and texts in documents: winnowed fingerprints find them, alignment measures them."""
 
 from __future__ import annotations
 
@@ -12,18 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labcat.llm.hashing import inside, text_slices, window_hashes, word_hashes
-
-# Notices as they stand in files and on pages.
-NOTICES = {
-    "all-rights-reserved": "All rights reserved.",
-    "apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "bsd": "Redistribution and use in source and binary forms, with or without modification, are permitted",
-    "cc-by-4.0": "Licensed under CC BY 4.0.",
-    "cc-by-nc-4.0": "Licensed under CC BY-NC 4.0.",
-    "cc-by-sa-4.0": "Licensed under CC BY-SA 4.0.",
-    "gpl-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "mit": "Released under the MIT License.",
-}
+from labcat.llm.license_texts import known_texts
 
 IGNORED = b""".,;:!?'"()[]<>*#/-"""
 FILTER_BITS = 20
@@ -44,9 +33,9 @@ class TemplateIndex:
     lost; long ones are taken, as they are rarer.
     """
 
-    def __init__(self, templates: dict[str, str], ngram: int, window: int, band: int, percent: int):
-        self.names = list(templates)
-        self.words = [plain_words(text.encode()) for text in templates.values()]
+    def __init__(self, templates: list[tuple[str, str]], ngram: int, window: int, band: int, percent: int):
+        self.names = [name for name, _ in templates]
+        self.words = [plain_words(text.encode()) for _, text in templates]
         self.least: list[int] = []
         self.places: dict[int, dict[int, list[tuple[int, int]]]] = {1: {}, ngram: {}}
         for number, words in enumerate(self.words):
@@ -116,16 +105,16 @@ def scan_licenses(
     band: int = 4,
     percent: int = 80,
 ) -> DataFrame:
-    """Every place where ``percent`` or more of a licence notice's words stand in order.
+    """Every place where ``percent`` or more of the words of a licence's notice, file header or full text stand in order.
 
     Returns ``doc_id``, ``license``, ``n_matched`` and ``n_words`` (of the
-    notice), and ``start`` and ``end`` of the text between the first and last
+    notice or text), and ``start`` and ``end`` of the text between the first and last
     matched word, in characters.  Case and punctuation don't count; up to
-    ``band`` words may be missing or added.  Of notices that overlap at a place,
+    ``band`` words may be missing or added.  Of those that overlap at a place,
     the one with most matched words is reported, then the one with the larger
     share.  Null and empty texts hold none; rows may repeat; other columns are ignored.
     """
-    index = TemplateIndex(templates or NOTICES, ngram, window, band, percent)
+    index = TemplateIndex(list(templates.items()) if templates else known_texts(), ngram, window, band, percent)
 
     def places(text: bytes, words: list[bytes], seeds: list[tuple[int, int]]) -> Iterator[tuple[str, int, int, int, int]]:
         found = set()
