@@ -15,6 +15,7 @@ from labcat.llm import quality_rules, secret_scan, url_rules
 from labcat.llm.byte_dedup import remove_repeated_bytes
 from labcat.llm.cover_tree_search import top_products
 from labcat.llm.decontamination import contained_items
+from labcat.llm.exact_dedup import find_copies
 from labcat.llm.license_scan import scan_licenses
 from labcat.llm.passage_dedup import remove_repeated_passages
 from labcat.llm.piece_lattice import decode_pieces, encode_texts, load_pieces
@@ -127,3 +128,8 @@ def similar_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     vectors = rows.select("vec_id", F.expr("transform(embedding, x -> floor(256 * double(x)))").alias("vector"))
     return top_products(vectors.where("vec_id % 50 = 0"), vectors, k=5)
+
+
+def exact_copies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every document the one that stays of those with the same text, white space aside."""
+    return find_copies(table(spark, base_dir, "documents"))
