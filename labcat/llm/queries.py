@@ -18,10 +18,13 @@ from labcat.llm.decontamination import contained_items
 from labcat.llm.exact_dedup import find_copies
 from labcat.llm.license_scan import scan_licenses
 from labcat.llm.passage_dedup import remove_repeated_passages
+from labcat.llm.phrase_mining import mine_phrases
 from labcat.llm.piece_lattice import decode_pieces, encode_texts, load_pieces
+from labcat.llm.token_alignment import align_tokens, byte_level_vocabulary, piece_vocabulary
 
-# The model file in the tokenizer folder that TOKENIZER_DIR names.
+# Files in the tokenizer folder that TOKENIZER_DIR names.
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_LEVEL_MODEL = "byte_bpe_50k.json"
 
 # Verdict, host and path of the rules that addresses are held against.
 ADDRESS_RULES = (
@@ -133,3 +136,15 @@ def similar_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     """For every document the one that stays of those with the same text, white space aside."""
     return find_copies(table(spark, base_dir, "documents"))
+
+
+def collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The phrases of two or three words that are most typical of each language."""
+    return mine_phrases(table(spark, base_dir, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where the byte-level and the piece tokenizer agree in every document, and how usual their links are."""
+    folder = os.environ["TOKENIZER_DIR"]
+    first, second = byte_level_vocabulary(os.path.join(folder, BYTE_LEVEL_MODEL)), piece_vocabulary(os.path.join(folder, PIECE_MODEL))
+    return align_tokens(table(spark, base_dir, "documents"), first, second)
