@@ -254,19 +254,27 @@ def csv_lines(datasets: DataFrame) -> DataFrame:
     return header.unionByName(rows)
 
 
-def write_csv_files(lines: DataFrame, out_dir: str) -> None:
-    """Write one CSV file per dataset under ``out_dir/dataset_id=<id>/``.
+def csv_contents(datasets: DataFrame) -> DataFrame:
+    """``(dataset_id, content)``: each dataset's CSV lines as one text, every line ended by a line feed."""
+    in_order = F.array_sort(F.collect_list(F.struct("line_no", "line")))
+    return csv_lines(datasets).groupBy("dataset_id").agg(
+        F.concat(F.array_join(F.transform(in_order, lambda x: x["line"]), "\n"), F.lit("\n")).alias("content")
+    )
+
+
+def write_csv_files(lines: DataFrame, out_dir: str, key: str = "dataset_id") -> None:
+    """Write one CSV file per dataset under ``out_dir/dataset_id=<id>/``, or per other ``key``.
 
-    Each dataset's lines go to one task and are written in line order; a
-    file has to be written sequentially anyway, and other datasets proceed
+    Each file's lines go to one task and are written in line order; a
+    file has to be written sequentially anyway, and others proceed
     in parallel.
     """
     (
-        lines.repartition("dataset_id")
-        .sortWithinPartitions("dataset_id", "line_no")
-        .select("dataset_id", "line")
+        lines.repartition(key)
+        .sortWithinPartitions(key, "line_no")
+        .select(key, "line")
         .write.mode("errorifexists")
-        .partitionBy("dataset_id")
+        .partitionBy(key)
         .option("lineSep", "\n")
         .text(out_dir)
     )
