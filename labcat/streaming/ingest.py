@@ -14,9 +14,12 @@ it has shown both the run marker and another file.  Then:
   the container nor by any file of the container ingested before it (a
   first pass counts from its ``R``).  A missing checksum matches nothing.
 
-An event observed at or before ``R`` may reach a micro-batch after the one
-that ran the first pass.  It still belongs to the first pass: it is ingested
-when it is the latest version of its name, and replaces an older one.
+Events may be delivered in any order.  As long as a container's events come in
+order, a micro-batch only adds to what earlier ones ingested.  When one comes
+late, for a moment that the container has passed, it may change the ready time of
+its folder and what counted as new content since; the container is then worked
+out anew from all its events, and the result replaces its earlier rows.  So every
+split of a feed into batches ends in the same result.
 
 Files of folders that are not ready yet are held in a ``pending`` table.
 Every micro-batch writes its folder deltas, held files, ingested files and
@@ -49,7 +52,10 @@ FOLDER_SCHEMA = "folder string, container_id bigint, first_marker_at timestamp,
 # Folder ledgers (deltas, held files) are partitioned by a hash bucket of the
 # folder, so a batch reads only the buckets of the folders it touches.
 FOLDER_BUCKETS = 64
-BY_BUCKET = {"folders": ["bucket"], "pending": ["bucket"]}
+BY_BUCKET = {"folders": ["bucket"], "pending": ["bucket"], "events": ["bucket"]}
+# The latest arrival seen in each container, and the batches that worked one out anew.
+MARK_SCHEMA = "container_id bigint, last_at timestamp"
+ANEW_SCHEMA = "container_id bigint"
 WORKUNIT_SCHEMA = "workunit_id bigint, folder string, container_id bigint, ready_at timestamp"
 INGESTED_SCHEMA = (
     "workunit_id bigint, folder string, name string, checksum string, size bigint, mtime timestamp, "
@@ -63,9 +69,9 @@ def folder_bucket(folder="folder"):
     return F.pmod(F.xxhash64(F.col(folder)), F.lit(FOLDER_BUCKETS)).cast("int")
 
 
-def _buckets_of(folders: DataFrame) -> list[int]:
-    """The distinct buckets of ``folders``: at most ``FOLDER_BUCKETS`` values."""
-    return [r[0] for r in folders.select(folder_bucket().alias("b")).distinct().collect()]
+def _buckets_of(rows: DataFrame, key: str = "folder") -> list[int]:
+    """The distinct buckets of ``rows``: at most ``FOLDER_BUCKETS`` values."""
+    return [r[0] for r in rows.select(folder_bucket(key).alias("b")).distinct().collect()]
 
 
 def _latest_versions(files: DataFrame) -> DataFrame:
@@ -103,7 +109,27 @@ class InstrumentRunIngest:
         self.ledger = BatchLedger(spark, f"{self.state_dir}/ledger")
 
     # -- one micro-batch -------------------------------------------------
-    def _folder_states(self, events: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+    def _split_late(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """New events, the containers that some of them come late for, and all earlier events of those."""
+        marks = self.ledger.read("marks", MARK_SCHEMA, before=batch_id).groupBy("container_id").agg(F.max("last_at").alias("last_at"))
+        late = batch.join(marks, "container_id").where("observed_at <= last_at").select("event_id", "container_id").persist()
+        earlier = (
+            self.ledger.read("events", PENDING_SCHEMA, before=batch_id)
+            .where(F.col("bucket").isin(_buckets_of(late, "container_id")))
+            .select(*EVENT_FIELDS)
+        )
+        again = late.join(earlier.select("event_id"), "event_id", "left_semi").select("event_id").persist()
+        new = batch.join(again, "event_id", "left_anti")
+        anew = late.join(again, "event_id", "left_anti").select("container_id").distinct().persist()
+        return new, anew, earlier.join(anew, "container_id", "left_semi")
+
+    def _ingested(self, before: int | None = None) -> DataFrame:
+        """Ingested files without those that a container's later result replaces."""
+        anew = self.ledger.read("anew", ANEW_SCHEMA, before=before).groupBy("container_id").agg(F.max("batch_id").alias("_since"))
+        rows = self.ledger.read("ingested", INGESTED_SCHEMA, before=before).join(anew, "container_id", "left")
+        return rows.where("_since IS NULL OR batch_id >= _since").select(*INGESTED_COLUMNS)
+
+    def _folder_states(self, events: DataFrame, anew: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
         is_marker = F.col("name") == self.marker
         deltas = events.groupBy("folder", "container_id").agg(
             F.min(F.when(is_marker, F.col("observed_at"))).alias("first_marker_at"),
@@ -113,6 +139,7 @@ class InstrumentRunIngest:
             self.ledger.read("folders", FOLDER_SCHEMA, before=batch_id)
             .where(F.col("bucket").isin(_buckets_of(events)))
             .join(deltas.select("folder"), "folder", "left_semi")
+            .join(anew, "container_id", "left_anti")
             .groupBy("folder")
             .agg(F.min("first_marker_at").alias("_pm"), F.min("first_file_at").alias("_pf"))
         )
@@ -127,14 +154,21 @@ class InstrumentRunIngest:
         )
         return deltas, states
 
-    def _new_workunits(self, newly_ready: DataFrame, batch_id: int) -> DataFrame:
-        earlier = self.ledger.read("workunits", WORKUNIT_SCHEMA, before=batch_id)
+    def _workunits(self, before: int | None = None) -> DataFrame:
+        """One row per workunit; a late event can only move its ready time back."""
+        rows = self.ledger.read("workunits", WORKUNIT_SCHEMA, before=before)
+        return rows.groupBy("workunit_id", "folder", "container_id").agg(F.min("ready_at").alias("ready_at"))
+
+    def _ready_workunits(self, newly_ready: DataFrame, batch_id: int) -> DataFrame:
+        """Workunits of the newly ready folders; a folder that had one keeps it."""
+        earlier = self._workunits(before=batch_id)
         last = earlier.agg(F.max("workunit_id")).first()[0]
         start = max(self.last_workunit_id, int(last) if last is not None else 0)
-        fresh = newly_ready.select("folder", "container_id", "ready_at")
-        return assign_new_ids(fresh, start, ["ready_at", "folder"], "workunit_id").select(
-            "workunit_id", "folder", "container_id", "ready_at"
-        )
+        ready = newly_ready.select("folder", "container_id", "ready_at")
+        kept = ready.join(earlier.select("folder", "workunit_id"), "folder")
+        fresh = ready.join(earlier.select("folder"), "folder", "left_anti")
+        columns = ["workunit_id", "folder", "container_id", "ready_at"]
+        return kept.select(columns).unionByName(assign_new_ids(fresh, start, ["ready_at", "folder"], "workunit_id").select(columns))
 
     def _first_pass(self, events: DataFrame, newly_ready: DataFrame, workunits: DataFrame, batch_id: int) -> DataFrame:
         folders = newly_ready.select("folder", "ready_at")
@@ -158,32 +192,8 @@ class InstrumentRunIngest:
             .withColumn("pass", F.lit("first"))
         )
 
-    def _late_first_pass(self, events: DataFrame, states: DataFrame, all_workunits: DataFrame, batch_id: int) -> DataFrame:
-        """Files of the first pass that arrive after it: new names, and versions newer than the ingested ones."""
-        late = (
-            events.where(F.col("name") != self.marker)
-            .join(states.where(F.col("ready_before").isNotNull()).select("folder", "ready_before"), "folder")
-            .where(F.col("observed_at") <= F.col("ready_before"))
-            .select(*EVENT_FIELDS)
-        )
-        ingested = (
-            self.ledger.read("ingested", INGESTED_SCHEMA, before=batch_id)
-            .where(F.col("pass") == "first")
-            .join(late.select("folder", "name").distinct(), ["folder", "name"], "left_semi")
-            .groupBy("folder", "name")
-            .agg(F.max(F.struct("mtime", "event_id")).alias("_version"))
-        )
-        return (
-            _latest_versions(late)
-            .join(ingested, ["folder", "name"], "left")
-            .where(F.col("_version").isNull() | (F.struct("mtime", "event_id") > F.col("_version")))
-            .drop("_version")
-            .join(all_workunits.select("folder", "workunit_id"), "folder")
-            .withColumn("pass", F.lit("first"))
-        )
-
     def _later_pass(
-        self, events: DataFrame, ready: DataFrame, first: DataFrame, all_workunits: DataFrame, batch_id: int
+        self, events: DataFrame, ready: DataFrame, first: DataFrame, all_workunits: DataFrame, ingested_before: DataFrame
     ) -> DataFrame:
         later = (
             events.where(F.col("name") != self.marker)
@@ -200,7 +210,6 @@ class InstrumentRunIngest:
             .select(*[F.col(f"_e.{c}").alias(c) for c in EVENT_FIELDS])
         )
         keys = ["container_id", "checksum"]
-        ingested_before = self.ledger.read("ingested", INGESTED_SCHEMA, before=batch_id).select("event_id", *keys)
         # A first pass happens at its folder's ready time.
         first_pass_at = (
             first.where(F.col("checksum").isNotNull())
@@ -210,15 +219,12 @@ class InstrumentRunIngest:
         )
         fresh = (
             first_copy.join(self.held_content, keys, "left_anti")
-            .join(ingested_before, keys, "left_anti")
+            .join(ingested_before.select(*keys), keys, "left_anti")
             .join(first_pass_at, keys, "left")
             .where(F.col("_fp_at").isNull() | (F.col("_fp_at") > F.col("observed_at")))
             .drop("_fp_at")
         )
-        # Without a checksum only its id tells that an event was delivered before.
-        unchecked = later.where(F.col("checksum").isNull()).join(
-            ingested_before.where(F.col("checksum").isNull()).select("event_id"), "event_id", "left_anti"
-        )
+        unchecked = later.where(F.col("checksum").isNull())
         return (
             fresh.unionByName(unchecked)
             .join(all_workunits.select("folder", "workunit_id"), "folder")
@@ -228,37 +234,39 @@ class InstrumentRunIngest:
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         if self.ledger.committed(batch_id):
             return
-        events = (
+        batch = (
             batch.withColumn("container_id", container_from_folder("folder"))
             .where(F.col("container_id").isNotNull())
             .dropDuplicates(["event_id"])
             .select(*EVENT_FIELDS)
             .persist(StorageLevel.MEMORY_AND_DISK)
         )
-        deltas, states = self._folder_states(events, batch_id)
+        new, anew, earlier = self._split_late(batch, batch_id)
+        events = new.unionByName(earlier).persist(StorageLevel.MEMORY_AND_DISK)
+        deltas, states = self._folder_states(events, anew, batch_id)
         states = states.persist(StorageLevel.MEMORY_AND_DISK)
         newly_ready = states.where(F.col("ready_before").isNull() & F.col("ready_at").isNotNull())
         ready = states.where(F.col("ready_at").isNotNull())
-        workunits = self._new_workunits(newly_ready, batch_id).persist(StorageLevel.MEMORY_AND_DISK)
-        all_workunits = (
-            self.ledger.read("workunits", WORKUNIT_SCHEMA, before=batch_id).drop("batch_id").unionByName(workunits)
-        )
-        first = (
-            self._first_pass(events, newly_ready, workunits, batch_id)
-            .unionByName(self._late_first_pass(events, states, all_workunits, batch_id))
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        )
-        later = self._later_pass(events, ready, first, all_workunits, batch_id)
-        pending = events.join(states.where(F.col("ready_at").isNull()).select("folder"), "folder", "left_semi").withColumn(
-            "bucket", folder_bucket()
-        )
-        ingested = first.unionByName(later).select(*INGESTED_COLUMNS)
+        workunits = self._ready_workunits(newly_ready, batch_id).persist(StorageLevel.MEMORY_AND_DISK)
+        all_workunits = self._workunits(before=batch_id).join(workunits, "folder", "left_anti").unionByName(workunits)
+        first = self._first_pass(events, newly_ready, workunits, batch_id).persist(StorageLevel.MEMORY_AND_DISK)
+        ingested_before = self._ingested(before=batch_id).join(anew, "container_id", "left_anti")
+        later = self._later_pass(events, ready, first, all_workunits, ingested_before)
+        pending = events.join(states.where(F.col("ready_at").isNull()).select("folder"), "folder", "left_semi")
         self.ledger.write_batch(
             batch_id,
-            {"folders": deltas, "pending": pending, "workunits": workunits, "ingested": ingested},
+            {
+                "folders": deltas,
+                "pending": pending.withColumn("bucket", folder_bucket()),
+                "workunits": workunits,
+                "ingested": first.unionByName(later).select(*INGESTED_COLUMNS),
+                "events": new.withColumn("bucket", folder_bucket("container_id")),
+                "marks": new.groupBy("container_id").agg(F.max("observed_at").alias("last_at")),
+                "anew": anew,
+            },
             partition_by=BY_BUCKET,
         )
-        for df in (first, workunits, states, events):
+        for df in (first, workunits, states, events, batch):
             df.unpersist()
 
     def compact(self) -> int | None:
@@ -290,14 +298,12 @@ class InstrumentRunIngest:
         run_until_caught_up(events.writeStream.foreachBatch(self.process_batch), f"{self.state_dir}/checkpoint")
 
     def ingested(self) -> DataFrame:
-        """Every ingested file with its workunit, pass and event, without replaced versions of the first pass."""
-        files = self.ledger.read("ingested", INGESTED_SCHEMA).select(*INGESTED_COLUMNS)
-        first = F.col("pass") == "first"
-        return _latest_versions(files.where(first)).unionByName(files.where(~first))
+        """Every ingested file with its workunit, pass and event."""
+        return self._ingested()
 
     def workunits(self) -> DataFrame:
         """One workunit per ready folder: ``(workunit_id, folder, container_id, ready_at)``."""
-        return self.ledger.read("workunits", WORKUNIT_SCHEMA).drop("batch_id")
+        return self._workunits()
 
     def pending(self) -> DataFrame:
         """Files held for folders that are not ready yet."""

@@ -4,7 +4,8 @@ A path (``folder/name``) is registrable when its name has the chosen suffix
 (case-sensitive) and its event carries a checksum.  The first registrable
 event of a path (by arrival, then ``event_id``) registers it with that event's
 checksum, size and arrival time; later or redelivered events never add or
-change a row, across restarts too.
+change a row, across restarts too.  An event that arrived first but is delivered
+in a later batch takes over the row, so the order of batches doesn't matter.
 
 Per micro-batch the job writes two ledger tables in one commit:
 
@@ -29,6 +30,13 @@ PARSED_SCHEMA = "path string, event_id bigint, checksum string, size bigint, obs
 REGISTERED_SCHEMA = "path string, first_event_id bigint, checksum string, size bigint, registered_at timestamp"
 
 
+def _first_of_each(rows: DataFrame) -> DataFrame:
+    """Of the rows that batches wrote for a path, the one with the earliest event."""
+    columns = ["path", "first_event_id", "checksum", "size", "registered_at"]
+    earliest = F.min_by(F.struct(*columns), F.struct("registered_at", "first_event_id"))
+    return rows.groupBy("path").agg(earliest.alias("_r")).select("_r.*")
+
+
 class PathRegistry:
     """Registered paths, kept under ``state_dir`` across runs."""
 
@@ -49,13 +57,18 @@ class PathRegistry:
             .groupBy("path")
             .agg(F.min_by(F.struct("event_id", "checksum", "size", "observed_at"), F.struct("observed_at", "event_id")).alias("_e"))
         )
-        known = self.ledger.read("registered", REGISTERED_SCHEMA, before=batch_id).select("path")
-        new = first.join(known, "path", "left_anti").select(
-            "path",
-            F.col("_e.event_id").alias("first_event_id"),
-            F.col("_e.checksum").alias("checksum"),
-            F.col("_e.size").alias("size"),
-            F.col("_e.observed_at").alias("registered_at"),
+        own = self.ledger.read("registered", REGISTERED_SCHEMA, before=batch_id).join(first.select("path"), "path", "left_semi")
+        known = _first_of_each(own).select("path", F.struct("registered_at", "first_event_id").alias("_known"))
+        new = (
+            first.join(known, "path", "left")
+            .where(F.col("_known").isNull() | (F.struct("_e.observed_at", "_e.event_id") < F.col("_known")))
+            .select(
+                "path",
+                F.col("_e.event_id").alias("first_event_id"),
+                F.col("_e.checksum").alias("checksum"),
+                F.col("_e.size").alias("size"),
+                F.col("_e.observed_at").alias("registered_at"),
+            )
         )
         self.ledger.write_batch(batch_id, {"parsed": parsed, "registered": new})
 
@@ -67,7 +80,7 @@ class PathRegistry:
 
     def registered(self) -> DataFrame:
         """``(path, first_event_id, checksum, size, registered_at)``, one row per path."""
-        return self.ledger.read("registered", REGISTERED_SCHEMA).drop("batch_id")
+        return _first_of_each(self.ledger.read("registered", REGISTERED_SCHEMA))
 
     def pending(self) -> DataFrame:
         """Paths parsed so far that are not registered (no checksum seen yet)."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 import tempfile
 
 import pyarrow as pa
@@ -252,3 +253,33 @@ def test_ledger_ignores_uncommitted_attempts_and_replays(spark):
     assert sorted(r["k"] for r in ledger.read("t", schema).collect()) == ["b", "c"]
     assert sorted(r["k"] for r in ledger.read("t", schema, before=1).collect()) == ["b"]
     assert ledger.last_committed() == 1
+
+
+def test_any_split_of_a_feed_gives_the_same_result(spark):
+    """Made-up events, dealt to batches in any order, redelivered ones included."""
+    rng = random.Random(1)
+    folders = [f"p{container}/Proteomics/X_1/u_20250601_{label}" for container in (7, 8) for label in "abc"]
+    events = []
+    for number in range(90):
+        name = rng.choice([".done", "a.raw", "b.raw", "c.raw", "d.txt"])
+        checksum = None if name == ".done" or rng.random() < 0.1 else f"c{rng.randrange(12)}"
+        events.append(_event(number, rng.choice(folders), name, rng.randrange(60), checksum, rng.randrange(60)))
+    held = spark.createDataFrame([(7, "c1"), (8, "c2")], "container_id bigint, checksum string")
+
+    def results(batches):
+        ingest = InstrumentRunIngest(spark, scratch_path(spark, "test-split"), held, 100)
+        registry = PathRegistry(spark, scratch_path(spark, "test-split"))
+        for number, rows in enumerate(batches):
+            batch = spark.createDataFrame(rows, "event_id long, folder string, name string, size long, mtime timestamp, checksum string, observed_at timestamp")
+            ingest.process_batch(batch, number)
+            registry._register(batch, number)
+        return (
+            sorted((r["event_id"], r["pass"], r["folder"]) for r in ingest.ingested().collect()),
+            sorted((r["folder"], r["ready_at"]) for r in ingest.workunits().collect()),
+            sorted(map(tuple, registry.registered().collect())),
+        )
+
+    shuffled = rng.sample(events, len(events)) + rng.sample(events, 10)
+    whole = results([events])
+    assert len(whole[0]) > 10
+    assert results([shuffled[start::3] for start in range(3)]) == whole
