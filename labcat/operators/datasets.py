@@ -113,16 +113,14 @@ def row_counts(datasets: DataFrame) -> DataFrame:
     )
 
 
-def entity_type_of(name: Column) -> Column:
-    """The entity type a column name denotes (any case), else null."""
-    expr = None
-    for entity in ENTITY_COLUMN_TYPES:
-        hit = F.lower(name) == entity.lower()
-        expr = F.when(hit, F.lit(entity)) if expr is None else expr.when(hit, F.lit(entity))
-    return expr
+def entity_type_of(name: Column, entities: Sequence[str] = ENTITY_COLUMN_TYPES) -> Column:
+    """The entity type of ``entities`` that a column name denotes (any case), else null."""
+    spelled = {entity.lower(): entity for entity in entities}
+    pairs = [F.lit(text) for pair in spelled.items() for text in pair]
+    return F.try_element_at(F.create_map(*pairs), F.lower(name)) if pairs else F.lit(None).cast("string")
 
 
-def infer_cell_column_types(columns: DataFrame, cells: DataFrame) -> DataFrame:
+def infer_cell_column_types(columns: DataFrame, cells: DataFrame, entities: Sequence[str] = ENTITY_COLUMN_TYPES) -> DataFrame:
     """Catalog type of each stored column: the entity type when the name
     matches one and every cell is integer text (absent and null cells count
     as non-integers), else ``String``.  Columns of datasets without rows are
@@ -131,7 +129,7 @@ def infer_cell_column_types(columns: DataFrame, cells: DataFrame) -> DataFrame:
         F.bool_and(F.coalesce(F.col("raw_value").rlike(INTEGER_TEXT), F.lit(False))).alias("_all_int")
     )
     joined = columns.join(per_column, ["dataset_id", "position"], "left")
-    entity = entity_type_of(F.col("column_name"))
+    entity = entity_type_of(F.col("column_name"), entities)
     return joined.select(
         "dataset_id",
         "position",
@@ -142,7 +140,7 @@ def infer_cell_column_types(columns: DataFrame, cells: DataFrame) -> DataFrame:
     )
 
 
-def infer_column_types(table: DataFrame) -> dict[str, str]:
+def infer_column_types(table: DataFrame, entities: Sequence[str] = ENTITY_COLUMN_TYPES) -> dict[str, str]:
     """Catalog types of the columns of one wide table (a single aggregation).
 
     Integer columns are ``Integer``, or the entity type when the name matches
@@ -160,7 +158,7 @@ def infer_column_types(table: DataFrame) -> dict[str, str]:
     summary = table.agg(*checks).first() if checks else None
     out = {}
     for i, f in enumerate(table.schema.fields):
-        entity = next((e for e in ENTITY_COLUMN_TYPES if e.lower() == f.name.lower()), None)
+        entity = next((e for e in entities if e.lower() == f.name.lower()), None)
         if isinstance(f.dataType, T.IntegralType):
             out[f.name] = entity or "Integer"
         elif isinstance(f.dataType, T.StringType) and entity and summary[i]:

@@ -108,12 +108,28 @@ def strip_fields(df: DataFrame, nested_names: Iterable[str], top_level: Iterable
 
 # Audit fields a record carries; they are assigned by the catalog on save.
 AUDIT_FIELDS = ("created", "createdby", "modified", "modifiedby")
-
-
-def strip_audit_fields(df: DataFrame, parent_link: str | None = None) -> DataFrame:
-    """Make records re-importable: drop the top-level id, audit fields at any
-    depth and, when given, the field by which children point to the parent."""
-    nested = list(AUDIT_FIELDS) + ([parent_link] if parent_link else [])
+# All fields that a catalog server sets itself and refuses in an uploaded application definition.
+SERVER_FIELDS = (
+    "created",
+    "createdby",
+    "modified",
+    "modifiedby",
+    "statusmodified",
+    "statusmodifiedby",
+    "supervisor",
+    "classname",
+    "filechecksum",
+    "size",
+    "inUse",
+    "parentAllowsModification",
+)
+
+
+def strip_audit_fields(df: DataFrame, parent_link: str | None = None, fields: Iterable[str] = AUDIT_FIELDS) -> DataFrame:
+    """Make records re-importable: drop the top-level id, ``fields`` at any
+    depth and, when given, the field by which children point to the parent.
+    Nested references need their class names, so those go only with ``SERVER_FIELDS``."""
+    nested = list(fields) + ([parent_link] if parent_link else [])
     return strip_fields(df, nested, top_level=("id",))
 
 

@@ -15,6 +15,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labcat.functions.attributes import attribute_list
 from labcat.functions.text import file_name
 from labcat.functions.timestamps import format_utc
 from labcat.operators.ordering import dense_positions
@@ -92,7 +93,8 @@ def upsert_entities(
     ``updates`` holds ``id`` and the supplied fields; a null means "not
     supplied", so only non-null fields change, and list fields are replaced
     whole.  Updates of unknown ids are rejected.  ``inserts`` get new ids
-    after the highest existing id, in ``insert_order``.  Returns the next
+    after the highest existing id, in ``insert_order``; ``created`` and ``modified``
+    are set to now unless supplied.  Returns the next
     table (with ``origin``: kept, updated, inserted) and the rejected updates.
     """
     start = max_id(current) if first_new_id is None else first_new_id - 1
@@ -112,9 +114,9 @@ def upsert_entities(
         ],
         F.when(F.col("_updated").isNotNull(), F.lit("updated")).otherwise(F.lit("kept")).alias("origin"),
     )
-    new_rows = assign_new_ids(inserts, start, insert_order).select(
-        "id", *[(F.col(c) if c in inserts.columns else F.lit(None).cast(current.schema[c].dataType)).alias(c) for c in fields]
-    ).withColumn("origin", F.lit("inserted"))
+    now = {name: F.current_timestamp() for name in ("created", "modified") if name in fields and name not in inserts.columns}
+    now = {name: format_utc(moment) if current.schema[name].dataType.typeName() == "string" else moment for name, moment in now.items()}
+    new_rows = _rows_like(current, assign_new_ids(inserts, start, insert_order), **now).withColumn("origin", F.lit("inserted"))
     return merged.unionByName(new_rows), rejected
 
 
@@ -151,6 +153,13 @@ def merge_attribute_maps(old: DataFrame, batch: DataFrame) -> DataFrame:
     )
 
 
+def apply_attribute_lists(samples: DataFrame, merged: DataFrame, batch: DataFrame) -> DataFrame:
+    """The next samples table: those in the batch get their merged attributes as a list, all others stay as they are."""
+    lists = merged.join(batch.select("id"), "id", "left_semi").select("id", attribute_list("attributes").alias("_new"))
+    changed = samples.join(lists, "id", "left")
+    return changed.withColumn("customattribute", F.coalesce("_new", "customattribute")).select(samples.columns)
+
+
 def policy_outcome(policy, exists) -> Column:
     """What an existence policy makes of a write: ``no`` fails when the row
     exists, ``required`` when it does not, ``if_exists`` never; otherwise the

@@ -10,6 +10,8 @@ import os
 import tempfile
 import zipfile
 
+from pyspark.sql import functions as F
+
 from labcat.sources import archives, files, payloads, search_results
 
 
@@ -133,6 +135,34 @@ def test_search_result_parsing(spark):
     assert got["searches/none.dat"]["reason"] == "no_inputs" and got["searches/none.dat"]["container_id"] == -1
 
 
+def test_listing_reports_what_it_cannot_read(spark):
+    root = _tree({"a/b.txt": b"1"})
+    os.symlink("nowhere", os.path.join(root, "a", "loose"))
+    got = {r["relative_name"]: (r["checksum"] is None, r["reason"]) for r in files.file_manifest(spark, [root]).collect()}
+    assert got == {"a/b.txt": (False, None), "a/loose": (True, "unreadable")}
+    gone = files.list_files(spark, [os.path.join(root, "gone")])
+    assert [(r["reason"], r["size"]) for r in gone.collect()] == [("missing", None)]
+
+
+def test_titles_name_their_input(spark):
+    # Made up for the test, with the path worked out by hand.
+    titles = {
+        "title=File: p12/Proteomics/Q_1/ana_20250101_x/run 1.raw, Spectrum 7 scans": "p12/Proteomics/Q_1/ana_20250101_x/run 1.raw",
+        "title=D:/data/p7/Proteomics/other.wiff": "p7/Proteomics/other.wiff",
+        "title=p7/Proteomics/two.raw.raw.txt": "p7/Proteomics/two.raw.raw",
+        "title=p7/Genomics/run.raw": "",
+        "title=p7/x/Proteomics/run.raw": "",
+        "title=shop7/Proteomics/run.raw": "",
+        "title=p7/Proteomics/run.mgf": "",
+        "title=Proteomics/run.raw": "",
+        "title=": "",
+        "text p7/Proteomics/run.raw": "",
+    }
+    rows = spark.createDataFrame([(title,) for title in titles], "title string")
+    got = rows.select("title", search_results.title_input(F.col("title"))).collect()
+    assert dict(map(tuple, got)) == titles
+
+
 def test_search_results_read_whole_files(spark):
     root = _tree({"a/F1.dat": b"COM=x\n" + b"title=p5/Proteomics/r.raw\n" * 50000, "F2.dat": b"COM=y\n"})
     got = {r["relativepath"]: r for r in search_results.parse_search_results(search_results.read_search_results(spark, root)).collect()}

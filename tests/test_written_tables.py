@@ -85,3 +85,21 @@ def test_links_are_updated_inserted_or_refused(spark):
     assert got == {1: ("update", 3), 2: ("insert", 10), 3: ("fail", None), 4: ("insert", 11)}
     urls = {r["id"]: r["url"] for r in writes.apply_links(links, outcomes).collect()}
     assert urls == {4: "old", 3: "u1", 9: "x", 10: "u2", 11: "u4"}
+
+
+def test_upserts_fill_new_rows_and_attributes_change_only_in_the_batch(spark):
+    current = spark.createDataFrame([(1, "a", "old", None, "u")], "id long, name string, created string, modified timestamp, createdby string")
+    nxt, _ = writes.upsert_entities(
+        current, spark.createDataFrame([(1, "b")], "id long, name string"), spark.createDataFrame([("new", "v")], "name string, createdby string"), ["name"]
+    )
+    rows = {r["id"]: r for r in nxt.collect()}
+    assert (rows[1]["name"], rows[1]["created"], rows[1]["origin"]) == ("b", "old", "updated")
+    assert rows[2]["created"] and rows[2]["modified"] and rows[2]["createdby"] == "v"
+
+    samples = spark.createDataFrame(
+        [(1, None), (2, [("x", "1"), ("x", "2")]), (3, [("x", "1")])], "id long, customattribute array<struct<name:string,value:string>>"
+    )
+    batch = spark.createDataFrame([(3, "replace", {"y": "2"})], "id long, mode string, new_attributes map<string,string>")
+    old = samples.select("id", F.create_map().cast("map<string,string>").alias("attributes"))
+    after = writes.apply_attribute_lists(samples, writes.merge_attribute_maps(old, batch), batch)
+    assert {r["id"]: r["customattribute"] for r in after.collect()} == {1: None, 2: [("x", "1"), ("x", "2")], 3: [("y", "2")]}
