@@ -60,9 +60,12 @@ def answer_requests(requests: DataFrame, step: int) -> DataFrame:
             np.unpackbits(np.frombuffer(bits, dtype=np.uint8), count=len(keys)).astype(bool)
             for bits, keys in zip(group["twice"], parts, strict=True)
         ]
-        every = np.sort(np.concatenate([*parts, *(keys[bits] for keys, bits in zip(parts, twice, strict=True))]))
-        repeated = np.unique(every[1:][every[1:] == every[:-1]])
-        found = [np.packbits(np.isin(keys, repeated, assume_unique=True)).tobytes() for keys in parts]
+        keys, again = np.concatenate(parts), np.concatenate(twice)
+        order = np.argsort(keys, kind="stable")
+        equal = np.diff(keys[order]) == 0
+        again[order] |= np.append(equal, False) | np.append(False, equal)
+        ends = np.cumsum([len(part) for part in parts])[:-1]
+        found = [np.packbits(bits).tobytes() for bits in np.split(again, ends)]
         return pd.DataFrame({"step": step, "block": group["block"], "shard": group["shard"], "repeated": found})
 
     return requests.groupBy("shard").applyInPandas(answer, ANSWER_SCHEMA)
