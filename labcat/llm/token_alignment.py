@@ -29,7 +29,7 @@ BYTE_LEVEL_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N
 # Tokens of the first sequence that one lane walks over.
 LANE_TOKENS = 256
 # Text whose links are counted together before they leave a task.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 
 
 @dataclass
