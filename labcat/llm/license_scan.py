@@ -1,4 +1,10 @@
-"""Licence notices and texts in documents: winnowed fingerprints find them, alignment measures them."""
+"""Licence notices and texts in documents: winnowed fingerprints find them, alignment measures them.
+
+A banded alignment follows a text as long as only a few words were added or left
+out.  Where whole passages were, it loses the rest; such texts are measured by
+the longest common sequence of their words near shared fingerprints, with gaps of
+any length between them.
+"""
 
 from __future__ import annotations
 
@@ -35,8 +41,11 @@ class TemplateIndex:
 
     def __init__(self, templates: list[tuple[str, str]], ngram: int, window: int, band: int, percent: int):
         self.names = [name for name, _ in templates]
+        self.percent, self.reach = percent, ngram + window + band
+        self.order: dict[int, tuple[dict[bytes, int], dict[bytes, int]]] = {}
         self.words = [plain_words(text.encode()) for _, text in templates]
         self.least: list[int] = []
+        self.winnowed: set[int] = set()
         self.places: dict[int, dict[int, list[tuple[int, int]]]] = {1: {}, ngram: {}}
         for number, words in enumerate(self.words):
             lost = len(words) * (100 - percent) // 100
@@ -46,6 +55,7 @@ class TemplateIndex:
             if length == 1:
                 chosen = set(sorted(range(len(words)), key=lambda place: -len(words[place]))[: lost + 1])
             else:
+                self.winnowed.add(number)
                 width = min(window, stretch - ngram + 1)
                 chosen = {start + int(np.argmin(hashes[start : start + width])) for start in range(len(hashes) - width + 1)}
             for place in chosen:
@@ -95,6 +105,48 @@ class TemplateIndex:
         return count, -first, last
 
 
+    def _places_of(self, template: int) -> tuple[dict[bytes, int], dict[bytes, int]]:
+        """For each word of a template the places where it stands, as bits, from the front and from the back."""
+        if template not in self.order:
+            both: tuple[dict[bytes, int], dict[bytes, int]] = {}, {}
+            words = self.words[template]
+            for found, own in zip(both, (words, words[::-1]), strict=True):
+                for place, word in enumerate(own):
+                    found[word] = found.get(word, 0) | 1 << place
+            self.order[template] = both
+        return self.order[template]
+
+    def parted(self, words: list[bytes], template: int, near: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Matches with gaps of any length among the words marked in ``near``: words matched, first and last one."""
+        needed = -(-self.percent * len(self.words[template]) // 100)
+        while near.sum() >= needed:
+            places = np.flatnonzero(near).tolist()
+            count, last = common_sequence(words, places, self._places_of(template)[0], len(self.words[template]))
+            if count < needed:
+                return
+            before = [place for place in reversed(places) if place <= last]
+            _, first = common_sequence(words, before, self._places_of(template)[1], len(self.words[template]))
+            yield count, first, last
+            near[first : last + 1] = False
+
+
+def common_sequence(words: list[bytes], places: list[int], bits: dict[bytes, int], size: int) -> tuple[int, int]:
+    """Length of the longest common sequence, and the place at which it is first reached.
+
+    One addition of whole bit rows advances all template words at once; a zero
+    bit stands for one more word in common.
+    """
+    every = (1 << size) - 1
+    row, count, reached = every, 0, -1
+    for place in places:
+        hits = row & bits.get(words[place], 0)
+        if hits:
+            row = ((row + hits) | (row - hits)) & every
+            if size - row.bit_count() > count:
+                count, reached = size - row.bit_count(), place
+    return count, reached
+
+
 def scan_licenses(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -109,20 +161,31 @@ def scan_licenses(
 
     Returns ``doc_id``, ``license``, ``n_matched`` and ``n_words`` (of the
     notice or text), and ``start`` and ``end`` of the text between the first and last
-    matched word, in characters.  Case and punctuation don't count; up to
-    ``band`` words may be missing or added.  Of those that overlap at a place,
+    matched word, in characters.  Case and punctuation don't count.  In short notices up
+    to ``band`` words may be missing or added, in longer texts passages of any length;
+    then only words near a run that both share count.  Of those that overlap at a place,
     the one with most matched words is reported, then the one with the larger
     share.  Null and empty texts hold none; rows may repeat; other columns are ignored.
     """
     index = TemplateIndex(list(templates.items()) if templates else known_texts(), ngram, window, band, percent)
 
-    def places(text: bytes, words: list[bytes], seeds: list[tuple[int, int]]) -> Iterator[tuple[str, int, int, int, int]]:
+    def places(text: bytes, words: list[bytes], seeds: list[tuple[int, int, int]]) -> Iterator[tuple[str, int, int, int, int]]:
         found = set()
-        for template, start in index.starts(seeds, band):
+        for template, start in index.starts([(n, start) for n, start, _ in seeds], band):
             count, first, last = index.align(words, template, start, band)
             total = len(index.words[template])
             if 100 * count >= percent * total:
                 found.add((-count, total, first, last, template))
+        for template in sorted({n for n, _, _ in seeds} & index.winnowed):
+            near = np.zeros(len(words) + 1, dtype=np.int64)
+            at = np.array([place for n, _, place in seeds if n == template])
+            np.add.at(near, np.maximum(at - index.reach, 0), 1)
+            np.add.at(near, np.minimum(at + index.reach, len(words)), -1)
+            near = np.cumsum(near)[:-1] > 0
+            for _, _, first, last, known in found:
+                if known == template:
+                    near[first : last + 1] = False
+            found.update((-count, len(index.words[template]), first, last, template) for count, first, last in index.parted(words, template, near))
         taken: list[tuple[int, int]] = []
         spans = [m for m in WORD.finditer(text) if m[0].translate(None, IGNORED)] if found else []
         for count, total, first, last, template in sorted(found):
@@ -138,10 +201,11 @@ def scan_licenses(
                 ids, texts = batch["doc_id"].iloc[part].tolist(), batch["text"].iloc[part].tolist()
                 words = [plain_words(text) for text in texts]
                 hashes, bounds = word_hashes(words)
-                seeds: dict[int, list[tuple[int, int]]] = {}
+                seeds: dict[int, list[tuple[int, int, int]]] = {}
                 for place, sources in index.seeds(hashes, bounds):
                     row = int(np.searchsorted(bounds, place, "right")) - 1
-                    seeds.setdefault(row, []).extend((n, place - int(bounds[row]) - at) for n, at in sources)
+                    own = place - int(bounds[row])
+                    seeds.setdefault(row, []).extend((n, own - at, own) for n, at in sources)
                 rows = [(ids[row], *hit) for row, own in seeds.items() for hit in places(texts[row], words[row], own)]
                 yield pd.DataFrame(rows, columns=["doc_id", "license", "n_matched", "n_words", "start", "end"])
 
