@@ -127,11 +127,11 @@ def judge_addresses(
         .withColumn("active", active)
         .where("host IS NOT NULL AND active IS NOT NULL")
         .groupBy("host", "path")
-        .agg(F.max_by("active", F.struct(F.length("active.rule"), "active.rule")).alias("active"))
+        .agg(F.max_by("active", F.struct(F.length("active.rule"), "active.rule")).alias("_best_rule"))
     )
     return (
         pages.drop("rule", "verdict")
         .join(found, ["host", "path"], "left")
-        .withColumns({"rule": F.col("active.rule"), "verdict": F.coalesce("active.verdict", F.lit(default))})
-        .drop("active")
+        .withColumns({"rule": F.col("_best_rule.rule"), "verdict": F.coalesce("_best_rule.verdict", F.lit(default))})
+        .drop("_best_rule")
     )

@@ -21,10 +21,10 @@ def test_longest_rule_wins(spark):
         "": ("", "", None, "block"),
         None: ("", "", None, "block"),
     }
-    rows = [(url, "taken") for url in [*expected, *expected]]
-    got = judge_addresses(spark.createDataFrame(rows, "url string, verdict string"), RULES, default="block").collect()
+    rows = [(url, "taken", "kept") for url in [*expected, *expected]]
+    got = judge_addresses(spark.createDataFrame(rows, "url string, verdict string, active string"), RULES, default="block").collect()
     assert len(got) == 2 * len(expected)
-    assert all((r.host, r.path, r.rule, r.verdict) == expected[r.url] for r in got)
+    assert all((r.host, r.path, r.rule, r.verdict, r.active) == (*expected[r.url], "kept") for r in got)
 
 
 def test_products_match_brute_force(spark):
