@@ -7,8 +7,8 @@
 * ``fan_out_jobs``: one job per input file, or per dataset row when a
   workunit has no input files, each with the workunit's application
   parameters (dataset cells may override them).
-* ``run_per_task``: a user function applied to the rows of each task, in
-  Arrow batches on the executors, never a whole task in one place.
+* ``run_per_task``: a user function applied to all rows of each task, one
+  call per task on the executors.
 """
 
 from __future__ import annotations
