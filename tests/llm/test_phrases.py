@@ -33,7 +33,7 @@ def expected(rows, max_words, min_count, top):
                 b for other, b in often.items()
                 if other[0] == key[0] and len(other) > len(key)
                 and any(other[s : s + len(words)] == words for s in range(1, len(other) - len(words) + 1))
-            ]
+            ]
             if key[0] != lang or any(100 * b >= 50 * a for b in holders):
                 continue
             splits = [(counts[lang, *words[:k]], counts[lang, *words[k:]]) for k in range(1, len(words))]

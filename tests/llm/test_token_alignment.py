@@ -58,7 +58,7 @@ def test_alignment_matches_brute_force(spark):
     texts = [
         "A small text, made up.", "a small text, made up.", "A small text, made up.", "  two  spaces \t\n\n end ", "", None,
         "naïve Übergröße 漢字 🙂", "<|endoftext|> and </s>", "a literal ▁ mark", "x" * 3000, "antidisestablishment " * 900, "\n",
-    ]
+    ]
     docs = spark.createDataFrame([(i, t, "b", 1, "n") for i, t in enumerate(texts)], SCHEMA)
     got = {r.doc_id: tuple(r)[1:] for r in align_tokens(docs.repartition(3), *vocabularies).collect()}
 
