@@ -78,7 +78,7 @@ def next_resources(resources: DataFrame, decided: DataFrame) -> DataFrame:
     new = decided.where("outcome = 'upload'").unionByName(links).select(
         F.col("resource_id").alias("id"), file_name("name").alias("name"), "relativepath", F.col("checksum").alias("filechecksum"), "size",
         "workunit_id", "container_id", "storage_id", F.lit("available").alias("status"), F.current_timestamp().alias("created"),
-    )
+    )
     return resources.unionByName(new, allowMissingColumns=True)
 
 

@@ -27,7 +27,7 @@ def test_conflicts_of_targets(spark):
     assert sorted(map(tuple, found.collect())) == [
         (1, "a/b", "nested"), (1, "a/b/c", "nested"), (2, "a/b", "repeated"),
         (3, "", "empty"), (3, "/r", "absolute"), (3, "/r", "nested"), (3, "c:d", "colon"), (4, "", "empty"),
-    ]
+    ]
 
 
 def test_manifest_files_and_reasons(spark, sf_mid):

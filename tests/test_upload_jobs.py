@@ -29,7 +29,7 @@ def test_runs_upload_in_order(spark):
     made = [
         (1, 1, 9, "b", "new"), (2, 1, 9, "a", "new"), (3, 1, 9, "c", "held"), (4, 2, 9, "z", "new"), (5, 2, 9, "y", "new"),
         (6, 3, 8, "a", "new"), (7, 4, 9, "a", "x"), (8, 4, 9, "a", "y"), (9, 5, 9, "a", "x"),
-    ]
+    ]
     rows = [(i, w, c, n, hashlib.md5(text.encode()).hexdigest()) for i, w, c, n, text in made]
     files = spark.createDataFrame(rows, "id long, workunit_id long, container_id long, name string, checksum string")
     held = hashlib.md5(b"held").hexdigest()
@@ -38,4 +38,4 @@ def test_runs_upload_in_order(spark):
     assert got == {
         2: ("upload", 71, None), 1: ("skip", None, None), 3: ("link", 72, 60), 5: ("link", 73, 71), 4: ("link", 74, 71),
         6: ("upload", 75, None), 7: ("rejected", None, None), 8: ("rejected", None, None), 9: ("upload", 76, None),
-    }
+    }
