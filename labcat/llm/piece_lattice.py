@@ -24,25 +24,30 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 # A word with the spaces before it; spaces at a line's end; a line end.
 UNIT = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
-# The same, with the stop after a word as a unit of its own, where no piece joins the two.
-LETTER, STOP = "[A-Za-z\u00C0-\u024F]", '[.,!?;:"()]'
-SHORT_UNIT = re.compile(f"{SPACE}*{LETTER}+(?={STOP})|{UNIT.pattern}")
+# The same, with marks and digits after a word as a unit of their own, where no piece joins the two.
+LETTER, STOP = "[A-Za-z\u00C0-\u024F]", r"!-@\[-`{-~"
+SHORT_UNIT = re.compile(f"{SPACE}*{LETTER}++(?![^{SPACE}\n{STOP}])|{UNIT.pattern}")
 # Units remembered by one Python worker before it starts anew.
 REMEMBERED = 600_000
+# Stands for a piece where none ends.
+ALONE = -1
 
 
 @dataclass
 class PieceTable:
-    """Pieces with their ids, their ranks (low ones are merged first) and the halves they are merged from."""
+    """Pieces with their ids, their ranks (low ones are merged first) and the halves they are merged from.
+
+    ``lattice`` has every piece with its id plus 1, and 0 for what only begins one.
+    """
 
     ids: dict[str, int]
     ranks: dict[str, float]
     halves: dict[str, tuple[str, str]]
     byte_ids: list[int]
-    starts: frozenset[str]
+    lattice: dict[str, int]
     unit: re.Pattern = UNIT
     units: dict[str, bytes] = field(default_factory=dict)
-    neighbours: dict[tuple[str, str], bool] = field(default_factory=dict)
+    neighbours: dict[int, bool] = field(default_factory=dict)
 
     def fits(self, before: str, piece: str) -> bool:
         """Would merging leave ``before`` and ``piece`` apart?
@@ -64,29 +69,31 @@ class PieceTable:
 
     def unit_ids(self, unit: str) -> bytes:
         """Ids of one unit, packed: the fold over its lattice."""
-        ids, starts, neighbours, size = self.ids, self.starts, self.neighbours, len(unit)
-        last: list[str | None] = [""] + [None] * size  # for each end, the piece that the text up to there ends with
+        lattice, neighbours, size = self.lattice, self.neighbours, len(unit)
+        # For each end, the number of the piece that the text up to there ends with, and where that piece starts.
+        last, starts = [0] * (size + 1), [0] * (size + 1)
+        last[0] = ALONE
         for start in range(size):
-            before = last[start]
+            before = last[start] << 32
             for end in range(start + 1, size + 1):
                 piece = unit[start:end]
-                if last[end] is None and piece in ids:
-                    pair = before, piece
-                    fits = neighbours.get(pair)
+                number = lattice.get(piece)
+                if number is None:
+                    break
+                if number and not last[end]:
+                    fits = neighbours.get(before + number)
                     if fits is None:
-                        fits = neighbours[pair] = self.fits(before, piece)
+                        fits = neighbours[before + number] = self.fits(unit[starts[start] : start], piece)
                     if fits:
-                        last[end] = piece
-                if piece not in starts:
-                    break
-            if last[start + 1] is None:
-                last[start + 1] = ""  # no piece holds this character; its bytes stand alone
+                        last[end], starts[end] = number, start
+            if not last[start + 1]:  # no piece holds this character; its bytes stand alone
+                last[start + 1], starts[start + 1] = ALONE, start + 1
         end = size
         found: list[int] = []
         while end:
-            if piece := last[end]:
-                found.append(ids[piece])
-                end -= len(piece)
+            if last[end] != ALONE:
+                found.append(last[end] - 1)
+                end = starts[end]
             else:
                 found += [self.byte_ids[b] for b in reversed(unit[end - 1].encode())]
                 end -= 1
@@ -136,10 +143,10 @@ def load_pieces(model_file: str) -> PieceTable:
     # A piece that merging never arrives at has no place in a lattice.
     ids = {model.id_to_piece(i): i for i in usual if halves.get(model.id_to_piece(i), True)}
     halves = {piece: pair for piece, pair in halves.items() if pair}
-    unit = UNIT if any(re.search(LETTER + STOP, piece) for piece in ids) else SHORT_UNIT
-    starts = frozenset(piece[:end] for piece in ids for end in range(1, len(piece)))
+    unit = UNIT if any(re.search(f"{LETTER}[{STOP}]", piece) for piece in ids) else SHORT_UNIT
+    lattice = {piece[:end]: 0 for piece in ids for end in range(1, len(piece))} | {piece: i + 1 for piece, i in ids.items()}
     every_byte = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-    return PieceTable(ids, ranks, halves, every_byte, starts, unit)
+    return PieceTable(ids, ranks, halves, every_byte, lattice, unit)
 
 
 def last_merge(piece: str, ranks: dict[str, float]) -> tuple[str, str] | None:
@@ -158,11 +165,14 @@ def encode_texts(docs: DataFrame, pieces: PieceTable, id_col: str = "doc_id", te
     """``doc_id`` and ``piece_ids`` of every row; null and empty texts have none.
 
     Whole texts are encoded, whatever their length; rows and ids may repeat;
-    other columns are ignored.
+    other columns are ignored.  The table of pieces, whose size the model sets, is
+    broadcast: a worker keeps it, and the units it remembers, from task to task.
     """
     id_type = docs.schema[id_col].dataType.simpleString()
+    shared = docs.sparkSession.sparkContext.broadcast(vars(pieces))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = PieceTable(**shared.value)
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
