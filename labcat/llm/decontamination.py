@@ -59,6 +59,7 @@ class ItemIndex:
         self.sets = [np.unique(runs[a : max(a, b - ngram + 1)]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
         shingles, uses = np.unique(np.concatenate([*self.sets, runs[:0]]), return_counts=True)
         found: dict[int, list[tuple[np.ndarray, int]]] = {}
+        brief: dict[int, list[tuple[np.ndarray, int]]] = {}
         for number, own in enumerate(self.sets):
             if len(own) > SHORT_ITEM:
                 part = 1 << (len(own) - 1).bit_length()
@@ -66,8 +67,13 @@ class ItemIndex:
             elif len(own):
                 rarest = np.argsort(uses[np.searchsorted(shingles, own)], kind="stable")
                 found.setdefault(0, []).append((own[rarest[: len(own) * (100 - percent) // 100 + 1]], number))
+            elif size := int(bounds[number + 1] - bounds[number]):
+                self.sets[number] = window_hashes(hashes[bounds[number] : bounds[number + 1]], size)
+                brief.setdefault(size, []).append((self.sets[number], number))
         self.parts = {part: KeyTable(*map(list, zip(*entries, strict=True))) for part, entries in found.items()}
         self.short = self.parts.pop(0, None)
+        # Items of fewer words than a shingle, by their number of words.
+        self.brief = {size: KeyTable(*map(list, zip(*entries, strict=True))) for size, entries in brief.items()}
 
     def hashed(self, shingles: np.ndarray) -> np.ndarray:
         """All hash functions of all shingles: one row per function."""
@@ -106,6 +112,11 @@ class ItemIndex:
     def matches(self, texts: list[bytes | None]) -> Iterator[tuple[int, int, int]]:
         """(text, item, shared shingles) where a text holds enough of an item's shingles."""
         hashes, bounds = word_hashes(split_words(texts, lower=True))
+        for size, table in self.brief.items():
+            starts = np.flatnonzero(inside(bounds, size))
+            found = table.find(window_hashes(hashes, size)[starts])
+            places = {(int(np.searchsorted(bounds, starts[place], "right")) - 1, item) for place, item in found}
+            yield from ((text, item, 1) for text, item in sorted(places))
         runs = window_hashes(hashes, self.ngram)
         if not len(runs):
             return
@@ -138,8 +149,9 @@ def contained_items(
 
     Returns ``doc_id``, ``item_id``, ``n_shingles`` (of the item) and ``n_shared``.
     The items are the query set: blocks of about ``items_per_pass`` of them are
-    held against all documents, one pass each.  A-Z are lower-cased.  Items with fewer words
-    than a shingle, and null or empty texts on either side, match nothing.
+    held against all documents, one pass each.  A-Z are lower-cased.  The words of an
+    item that is shorter than a shingle count as one.  Null and empty texts on
+    either side match nothing.
     Repeated rows are matched each; other columns are ignored.
     """
     wanted = items.where(F.col(item_text_col).isNotNull()).select(item_id_col, F.col(item_text_col).cast("binary"))
