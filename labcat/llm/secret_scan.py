@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import json
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,8 @@ STATES = len(ALPHABET) + 1
 PRIOR = 20
 CANDIDATE = "[A-Za-z0-9+/_=-]{20,}"
 ORDINARY = "[A-Za-z][A-Za-z_-]{7,}"
+# Long arrays are summed and searched by blocks of 2 ** BLOCK_BITS entries.
+BLOCK_BITS = 8
 
 
 def labelled_strings(docs: DataFrame, id_col: str, text_col: str, sample_rows: int = 20_000) -> DataFrame:
@@ -75,26 +78,54 @@ def _pair(text: Column, place: Column) -> Column:
     return state(place) * STATES + state(place + 1)
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def _blocks(values: Column) -> Column:
+    """``values`` cut into blocks; no values give one empty block."""
+    last = F.shiftright(F.greatest(F.size(values) - 1, F.lit(0)), BLOCK_BITS)
+    return F.transform(F.sequence(F.lit(0), last), lambda b: F.slice(values, F.shiftleft(b, BLOCK_BITS) + 1, F.lit(1 << BLOCK_BITS)))
+
+
+def _total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0), lambda sum_, value: sum_ + value)
+
+
 def _places(text: Column, pattern: str, kind: str, group: int, least: int) -> Column:
-    """Matches of ``pattern`` as (start, end, kind), in characters; short ones are dropped after matching."""
-    hits = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    values = F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
-    between = F.split(text, pattern, -1)
-
-    def total(parts: Column, count: Column) -> Column:
-        return F.aggregate(F.slice(parts, F.lit(1), count), F.lit(0), lambda sum_, part: sum_ + F.length(part))
-
-    def span(hit: Column, i: Column) -> Column:
-        start = total(between, i + 1) + total(hits, i)
-        return F.struct(
-            start.alias("start"),
-            (start + F.length(hit)).alias("end"),
-            F.lit(KINDS.index(kind)).alias("kind"),
-            (F.length(F.get(values, i)) >= least).alias("long_enough"),
+    """Matches of ``pattern`` as (start, end, kind, value), in characters; short ones are dropped after matching."""
+
+    def matches(hits: Column) -> Column:
+        values = F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
+        gaps = F.transform(F.split(text, pattern, -1), F.length)
+        return F.struct(hits.alias("hits"), values.alias("values"), gaps.alias("gaps"))
+
+    def spans(found: Column) -> Column:
+        steps = F.zip_with(found["gaps"], found["hits"], lambda gap, hit: gap + F.coalesce(F.length(hit), F.lit(0)))
+        return _once(_blocks(steps), lambda blocks: _once(F.transform(blocks, _total), lambda sums: placed(found, blocks, sums)))
+
+    def placed(found: Column, blocks: Column, sums: Column) -> Column:
+        def span(hit: Column, i: Column) -> Column:
+            block = F.shiftright(i, BLOCK_BITS)
+            inner = F.slice(F.get(blocks, block), F.lit(1), i - F.shiftleft(block, BLOCK_BITS))
+            start = _total(F.slice(sums, F.lit(1), block)) + _total(inner) + F.get(found["gaps"], i)
+            return F.struct(start.alias("start"), F.get(found["values"], i).alias("value"), hit.alias("hit"))
+
+        long_enough = F.filter(F.transform(found["hits"], span), lambda s: F.length(s["value"]) >= least)
+        return F.transform(
+            long_enough,
+            lambda s: F.struct(
+                s["start"].alias("start"),
+                (s["start"] + F.length(s["hit"])).alias("end"),
+                F.lit(KINDS.index(kind)).alias("kind"),
+                s["hit"].alias("value"),
+            ),
         )
 
-    found = F.filter(F.transform(hits, span), lambda s: s["long_enough"])
-    return F.transform(found, lambda s: F.struct(s["start"], s["end"], s["kind"]))
+    # Most texts have no match: nothing else is looked for in them.
+    some = F.filter(F.array(F.regexp_extract_all(text, F.lit(pattern), F.lit(0))), lambda hits: F.size(hits) > 0)
+    return F.flatten(F.transform(some, lambda hits: _once(matches(hits), spans)))
 
 
 def scan_secrets(
@@ -113,18 +144,35 @@ def scan_secrets(
     fixed = F.concat(*(_places(text, pattern, kind, group, least) for kind, pattern, group, least in PATTERNS))
     likely = _places(text, CANDIDATE, MODEL_KIND, 0, 20)
 
-    def random(span: Column) -> Column:
-        value = F.substring(text, span["start"] + 1, span["end"] - span["start"])
-        pairs = F.sequence(F.lit(1), F.length(value) - 1)
-        score = F.aggregate(pairs, F.lit(0.0), lambda sum_, i: sum_ + F.get(table, _pair(value, i)))
-        return score >= least_ratio * (F.length(value) - 1)
+    def random(value: Column) -> Column:
+        def score(states: Column) -> Column:
+            after = F.slice(states, F.lit(2), F.length(value))
+            ratios = F.zip_with(states, after, lambda first, second: F.get(table, first * STATES + second))
+            return F.aggregate(ratios, F.lit(0.0), lambda sum_, ratio: sum_ + F.coalesce(ratio, F.lit(0.0)))
 
-    found = docs.withColumn("secrets", F.struct(fixed.alias("fixed"), likely.alias("likely")))
-    apart = F.filter(
-        "secrets.likely",
-        lambda s: ~F.exists("secrets.fixed", lambda f: (f["start"] < s["end"]) & (s["start"] < f["end"])) & random(s),
-    )
-    return found.withColumn("secrets", F.array_sort(F.concat("secrets.fixed", apart)))
+        states = F.transform(F.split(value, ""), lambda char: F.instr(F.lit(ALPHABET), char))
+        return _once(F.slice(states, F.lit(1), F.length(value)), score) >= least_ratio * (F.length(value) - 1)
+
+    def meets(one: Column, other: Column) -> Column:
+        return (one["start"] < other["end"]) & (other["start"] < one["end"])
+
+    def apart(blocks: Column) -> Column:
+        def free(span: Column) -> Column:
+            near = F.filter(blocks, lambda b: meets(b, span))
+            return ~F.exists(near, lambda b: F.exists(b["spans"], lambda s: meets(s, span)))
+
+        return F.filter("secrets.likely", lambda s: free(s) & random(s["value"]))
+
+    def bounds(spans: Column) -> Column:
+        end = F.array_max(F.transform(spans, lambda s: s["end"]))
+        return F.struct(F.get(spans, 0)["start"].alias("start"), end.alias("end"), spans.alias("spans"))
+
+    def plain(spans: Column) -> Column:
+        return F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))
+
+    found = docs.withColumn("secrets", F.struct(F.array_sort(plain(fixed)).alias("fixed"), likely.alias("likely")))
+    free = _once(F.transform(_blocks(F.col("secrets.fixed")), bounds), apart)
+    return found.withColumn("secrets", F.array_sort(F.concat("secrets.fixed", plain(free))))
 
 
 def span_text(spans: Column) -> Column:
