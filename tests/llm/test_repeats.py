@@ -57,6 +57,14 @@ def test_repeated_passages_match_brute_force(spark, texts):
     assert sum(removed for _, removed, _ in got.values()) > 0
 
 
+def test_words_that_are_not_valid_utf8_stay_as_they_are(spark):
+    # Made up for this test: a text with deliberately corrupted characters.
+    text = b"caf\xe9 \xff\xfe  tail\xc3\n"
+    docs = spark.createDataFrame([(1, bytearray(text))], "doc_id long, raw binary").selectExpr("doc_id", "cast(raw AS string) AS text")
+    row = remove_repeated_passages(docs).selectExpr("n_words", "n_removed", "cast(kept_text AS binary) AS kept").first()
+    assert (row.n_words, row.n_removed, bytes(row.kept)) == (3, 0, b"caf\xe9 \xff\xfe tail\xc3")
+
+
 def test_repeated_bytes_match_brute_force(spark, texts):
     docs = spark.createDataFrame([(i, t, "x", 1) for i, t in enumerate(texts)], SCHEMA)
     result = remove_repeated_bytes(docs, length=100, anchor=60, rows_per_block=4)
