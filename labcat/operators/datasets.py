@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from labcat.functions.util import quote
+from labcat.sources.folders import write_folders
 
 # Entity types a dataset column may hold, spelled as the catalog spells them.
 ENTITY_COLUMN_TYPES = (
@@ -265,17 +266,12 @@ def write_csv_files(lines: DataFrame, out_dir: str, key: str = "dataset_id") ->
 
     Each file's lines go to one task and are written in line order; a
     file has to be written sequentially anyway, and others proceed
-    in parallel.
+    in parallel, on all executors however short the lines are.
     """
-    (
-        lines.repartition(key)
-        .sortWithinPartitions(key, "line_no")
-        .select(key, "line")
-        .write.mode("errorifexists")
-        .partitionBy(key)
-        .option("lineSep", "\n")
-        .text(out_dir)
-    )
+    spark = lines.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    placed = lines.repartition(tasks, key).sortWithinPartitions(key, "line_no")
+    write_folders(placed.select(key, "line"), out_dir, [key], text=True)
 
 
 def _parse_csv_files(batches):

@@ -92,3 +92,13 @@ def test_csv_field_quoting(spark):
     assert got == ["a", '""', '" x"', '"say ""hi"""', '"a,b"', '"l1\nl2"']
     for raw, field in zip(["a", "", " x", 'say "hi"', "a,b", "l1\nl2"], got):
         assert next(csv.reader(io.StringIO(field))) in ([raw], []) and (raw == "" or next(csv.reader(io.StringIO(field))) == [raw])
+
+
+def test_many_short_csv_files_are_written_by_many_tasks(spark, tmp_path):
+    lines = spark.range(600).selectExpr("id % 200 AS workunit_id", "3 - id div 200 AS line_no", "concat('é,', 3 - id div 200) AS line")
+    out = tmp_path / "csv"
+    D.write_csv_files(lines, str(out), "workunit_id")
+    files = [file for file in out.glob("*/*") if not file.name.startswith(".")]
+    assert {file.parent.name for file in files} == {f"workunit_id={n}" for n in range(200)} and len(files) == 200
+    assert {file.read_text(encoding="utf-8") for file in files} == {"é,1\né,2\né,3\n"}
+    assert len({file.name for file in files}) >= 4
