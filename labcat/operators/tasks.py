@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from labcat.functions.text import file_name
 from labcat.operators.relations import distinct_inputs, first_seen_ids
+from labcat.sources.folders import write_folders
 
 DEFAULT_TASK = "work"
 TASK_NAME = r"^\w+\z"
@@ -83,9 +84,8 @@ def write_tasks(tasks: DataFrame, out_dir: str, rows_per_file: int = 1_000_000)
     """One folder per workunit and task under ``out_dir``: normally one file
     per task folder, folders written by many writers in parallel, and a task
     above ``rows_per_file`` rows spread over several writers."""
-    spread_by_task(tasks, rows_per_part=rows_per_file).write.mode("errorifexists").partitionBy(
-        "workunit_id", "task"
-    ).parquet(out_dir)
+    keys = ("workunit_id", "task")
+    write_folders(spread_by_task(tasks, keys, rows_per_file).sortWithinPartitions(*keys), out_dir, keys)
 
 
 # --------------------------------------------------------------------------

@@ -115,6 +115,20 @@ def test_large_task_spreads_over_files(spark):
     assert spark.read.parquet(out).count() == 520
 
 
+def test_task_folders_are_complete_parquet_tables(spark):
+    import os
+
+    rows = spark.range(3000).selectExpr("id % 700 AS workunit_id", "concat('t', id % 2) AS task", "id AS resource_id", "if(id > 5, 'a', null) AS name")
+    out = scratch_path(spark, "test-folders")
+    tasks.write_tasks(rows, out)
+    read = spark.read.parquet(out).select(*rows.columns)
+    assert read.exceptAll(rows.selectExpr("int(workunit_id)", "task", "resource_id", "name")).count() == 0 and read.count() == 3000
+    # One file for each folder and nothing beside it: every further file costs as much again.
+    files = [names for _, folders, names in os.walk(out) if not folders]
+    assert len(files) == 700 and all(len(names) == 1 for names in files)
+    assert os.path.exists(f"{out}/_SUCCESS")
+
+
 def test_user_code_is_called_once_per_task(spark):
     rows = spark.range(0, 25_000, 1, 5).selectExpr("IF(id < 24000, 7, id % 5) AS workunit_id", "'work' AS task", "id AS resource_id")
 
