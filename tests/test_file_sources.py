@@ -254,3 +254,12 @@ def test_archive_members_from_paths(spark):
         (2, None, None, "bad_archive"),
         (3, None, None, "bad_archive"),
     ], key=str)
+
+
+def test_many_small_search_results_are_read_by_few_tasks(spark):
+    from labcat.sources.search_results import read_search_results
+
+    root = _tree({f"{number % 3}/F{number}.dat": b"COM=made up\n" for number in range(300)})
+    files = read_search_results(spark, root)
+    assert {(r.relativepath, r.text) for r in files.collect()} == {(f"{n % 3}/F{n}.dat", "COM=made up\n") for n in range(300)}
+    assert len(files.inputFiles()) <= spark.sparkContext.defaultParallelism
